@@ -12,6 +12,13 @@ SQL_CHECKED = [
     "latest_deck_versions",
     "archetype_win_rate",
     "archetype_day",
+    "average_archetype_maindeck",
+    "average_archetype_sideboard",
+    "average_archetype_deck",
+    "average_net_wins_archetype_deck",
+    "consensus_deck_uniform",
+    "archetype_deck_counts",
+    "source_rollup_counts",
 ]
 
 
