@@ -7,9 +7,12 @@ the report as a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decklens.operators import reports as R
+from decklens.operators.maintain import rebuild_canonical
 from decklens.plans.canonical import canonical_decks, normalized_records
+from decklens.sources.tables import read_table
 
 
 def normalize_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +68,40 @@ def archetype_deck_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_rollup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decks per season under each source and under ``Both``."""
     return R.source_rollup_counts(canonical_decks(spark, tables_dir))
+
+
+# ------------------------------------------------------- over the stored tables
+
+
+def _stored_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical decks rebuilt from the stored tables, decks of unknown archetype ids left out."""
+    t = {n: read_table(spark, tables_dir, n) for n in ("decks", "people", "archetypes", "maindecks", "sideboards")}
+    return rebuild_canonical(t["decks"], t["people"], t["archetypes"], t["maindecks"], t["sideboards"]).where(
+        F.col("archetypeName").isNotNull()
+    )
+
+
+def archetype_card_stats_maindeck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maindeck card statistics per archetype over the stored tables."""
+    return R.archetype_card_stats(
+        read_table(spark, tables_dir, "decks"), read_table(spark, tables_dir, "maindecks"),
+        read_table(spark, tables_dir, "archetypes"),
+    )
+
+
+def archetype_card_stats_sideboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sideboard card statistics per archetype over the stored tables."""
+    return R.archetype_card_stats(
+        read_table(spark, tables_dir, "decks"), read_table(spark, tables_dir, "sideboards"),
+        read_table(spark, tables_dir, "archetypes"),
+    )
+
+
+def stored_archetype_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archetype win-rate report over everything already stored."""
+    return R.archetype_win_rate(_stored_canonical(spark, tables_dir))
+
+
+def stored_average_archetype_deck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The matches-weighted consensus list over the stored tables."""
+    return R.average_archetype_deck(_stored_canonical(spark, tables_dir))

@@ -4,7 +4,9 @@ Each ``<job>.sql`` states what the job of that name returns, over the tables
 registered as views under their own names. The tests run the SQL and the Spark
 job on the same tables and compare the results. ``{canonical}`` in a file
 stands for the query of ``canonical_decks.sql`` (the current version of every
-deck), and ``{normalized}`` for ``normalized_records.sql``.
+deck), ``{normalized}`` for ``_normalized.sql`` (every loadable record) and
+``{stored_canonical}`` for ``_stored_canonical.sql`` (canonical decks rebuilt
+from the five stored tables).
 """
 
 from __future__ import annotations
@@ -29,4 +31,10 @@ def reference_sql(name: str) -> str:
     """The complete reference SQL of job ``name``."""
     normalized = _text("_normalized")
     canonical = _text("_canonical").replace("{normalized}", normalized)
-    return _text(name).replace("{canonical}", canonical).replace("{normalized}", normalized)
+    stored = _text("_stored_canonical")
+    return (
+        _text(name)
+        .replace("{stored_canonical}", stored)
+        .replace("{canonical}", canonical)
+        .replace("{normalized}", normalized)
+    )
