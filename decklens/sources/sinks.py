@@ -35,6 +35,21 @@ def sink_parquet_counted(df: DataFrame, path: str, mode: str = "errorifexists")
     return int(obs.get["rows"])
 
 
+def sink_parquet_partitioned_counted(df: DataFrame, path: str, partition_cols: list[str]) -> int:
+    """Write ``df`` partitioned (replacing only the partitions it holds); returns the rows written."""
+    obs = Observation(f"rows_{abs(hash(path))}")
+    (
+        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .repartition(*partition_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "snappy")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+    return int(obs.get["rows"])
+
+
 def sink_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write CSV in the bulk-load format: text quoted with double quotes, embedded quotes doubled.
 
