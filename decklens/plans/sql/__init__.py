@@ -6,11 +6,14 @@ job on the same tables and compare the results. ``{canonical}`` in a file
 stands for the query of ``canonical_decks.sql`` (the current version of every
 deck), ``{normalized}`` for ``_normalized.sql`` (every loadable record) and
 ``{stored_canonical}`` for ``_stored_canonical.sql`` (canonical decks rebuilt
-from the five stored tables).
+from the five stored tables); ``{scanned_pages}`` stands for the typed records
+of the readable landed pages, and ``{canonical:t}`` for the current decks
+among the records of relation ``t``.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -32,9 +35,13 @@ def reference_sql(name: str) -> str:
     normalized = _text("_normalized")
     canonical = _text("_canonical").replace("{normalized}", normalized)
     stored = _text("_stored_canonical")
+    text = _text(name).replace("{scanned_pages}", _text("_scanned_pages"))
+    # ``{canonical:t}``: the current version of every deck among the records of relation ``t``.
+    text = re.sub(
+        r"\{canonical:(\w+)\}", lambda m: canonical.replace("FROM deck_records", f"FROM {m.group(1)}"), text
+    )
     return (
-        _text(name)
-        .replace("{stored_canonical}", stored)
+        text.replace("{stored_canonical}", stored)
         .replace("{canonical}", canonical)
         .replace("{normalized}", normalized)
     )

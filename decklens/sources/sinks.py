@@ -63,25 +63,39 @@ def sink_csv(df: DataFrame, path: str, header: bool = True) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )
 
 
+# Read-side stand-in for a quoted empty field; Spark would otherwise read it as null.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
-    """Read CSV written by :func:`sink_csv` with its schema."""
-    return (
+    """Read CSV written by :func:`sink_csv` with its schema; empty text and null stay apart."""
+    raw = (
         spark.read.schema(schema)
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    cols = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
 
 
 def sink_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
