@@ -111,6 +111,18 @@ def archetype_day(decks: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, group:
     return with_both(days).groupBy(*keys).agg(F.count_distinct("personId").alias("players"))
 
 
+def _lines_with_facts(decks: DataFrame, board: str, facts: list[str], lines: DataFrame | None) -> DataFrame:
+    """Board lines ``(card, n)`` carrying the deck columns ``facts``.
+
+    Canonical decks carry their boards, so each line is generated straight
+    from its deck row; a separate line table (``id, n, name``) is joined to
+    the deck columns on the deck id instead.
+    """
+    if lines is None:
+        return decks.select(*facts, F.inline(board)).withColumnRenamed("name", "card")
+    return lines.select("id", F.col("name").alias("card"), "n").join(decks.select("id", *facts), "id")
+
+
 def card_stats(
     decks: DataFrame, board: str = "maindeck", lines: DataFrame | None = None, group: list[str] | None = None
 ) -> DataFrame:
@@ -118,13 +130,11 @@ def card_stats(
 
     Every board line counts (a card listed on two lines counts twice; ``n = 0``
     lines count). The inclusion denominator is every deck of the group,
-    including decks with an empty board. ``lines`` defaults to the exploded
-    ``board`` column of ``decks``.
+    including decks with an empty board. ``lines`` defaults to the ``board``
+    column of ``decks``.
     """
     group = group or GROUP
-    facts = decks.select("id", *group, "wins", "matches")
-    lines = lines if lines is not None else board_lines(decks, board)
-    joined = lines.select("id", F.col("name").alias("card"), "n").join(facts, "id")
+    joined = _lines_with_facts(decks, board, [*group, "wins", "matches"], lines)
     stats = rollup_additive(
         joined,
         [*group, "card"],
@@ -135,7 +145,7 @@ def card_stats(
             "copies": F.sum("n").cast("bigint"),
         },
     )
-    totals = deck_counts(facts, group).withColumnRenamed("decks", "_groupDecks")
+    totals = deck_counts(decks.select(*group), group).withColumnRenamed("decks", "_groupDecks")
     return (
         stats.join(totals, group)
         .select(
@@ -158,20 +168,20 @@ def _top_slots(slot_weights: DataFrame, group: list[str], k: int) -> DataFrame:
 
 
 def consensus_board(
-    facts: DataFrame, lines: DataFrame, k: int, group: list[str] | None = None
+    weighted: DataFrame, board: str, k: int, group: list[str] | None = None, lines: DataFrame | None = None
 ) -> DataFrame:
     """Consensus list of one board: per group, an array of ``{name, n}``.
 
-    ``facts`` holds ``id``, the group columns and ``weight``; ``lines`` holds
-    ``(id, n, name)``. A slot ``(card, copy)`` exists for copies ``0 .. n-1`` of
-    every line; its weight is the summed weight of the group's lines of that
-    card with ``n > copy``. The ``k`` heaviest slots are kept (zero weights
-    qualify) and counted per card; the array is sorted by ``n`` descending,
-    then name.
+    ``weighted`` holds ``id``, the group columns, ``weight`` and (unless
+    ``lines`` is given) the ``board`` array. A slot ``(card, copy)`` exists
+    for copies ``0 .. n-1`` of every line; its weight is the summed weight of
+    the group's lines of that card with ``n > copy``. The ``k`` heaviest slots
+    are kept (zero weights qualify) and counted per card; the array is sorted
+    by ``n`` descending, then name.
     """
     group = group or GROUP
     per_count = rollup_additive(
-        lines.where(F.col("n") > 0).select("id", F.col("name").alias("card"), "n").join(facts, "id"),
+        _lines_with_facts(weighted, board, [*group, "weight"], lines).where(F.col("n") > 0),
         [*group, "card", "n"],
         {"weight": F.sum("weight")},
     )
@@ -200,16 +210,16 @@ def consensus_deck(
 
     Output: the group columns, ``decks`` (every deck of the group, zero-weight
     ones included) and the two boards as arrays of ``{name, n}``; a board
-    without slots is an empty array.
+    without slots is an empty array. Boards come from the deck rows unless
+    separate line tables are given.
     """
     group = group or GROUP
-    facts = decks.select("id", *group, weight.cast("bigint").alias("weight"))
-    main_lines = maindeck_lines if maindeck_lines is not None else board_lines(decks, "maindeck")
-    side_lines = sideboard_lines if sideboard_lines is not None else board_lines(decks, "sideboard")
+    boards = [b for b, lines in (("maindeck", maindeck_lines), ("sideboard", sideboard_lines)) if lines is None]
+    weighted = decks.select("id", *group, weight.cast("bigint").alias("weight"), *boards)
     empty = F.array().cast("array<struct<name:string,n:bigint>>")
-    counts = deck_counts(facts.select(*group), group)
-    main_board = consensus_board(facts, main_lines, main, group).withColumnRenamed("cards", "maindeck")
-    side_board = consensus_board(facts, side_lines, side, group).withColumnRenamed("cards", "sideboard")
+    counts = deck_counts(decks.select(*group), group)
+    main_board = consensus_board(weighted, "maindeck", main, group, maindeck_lines).withColumnRenamed("cards", "maindeck")
+    side_board = consensus_board(weighted, "sideboard", side, group, sideboard_lines).withColumnRenamed("cards", "sideboard")
     return (
         counts.join(main_board, group, "left")
         .join(side_board, group, "left")

@@ -3,36 +3,49 @@
 A deck is fetched many times: once per version, plus re-fetches of old
 versions that may land after newer ones. The current version is the one with
 the greatest ``updatedDatetime`` (a null time ranks below every time), then the
-latest ``fetchedAt``; remaining ties are broken by a hash of the row so the
-choice is repeatable.
-
-Plan: ``row_number() ... = 1`` becomes a ``WindowGroupLimit`` that keeps one row
-per id inside every map task before the shuffle, so a deck id that holds a
-huge share of the rows is reduced to one row per task before it is exchanged.
+latest ``fetchedAt``; remaining ties are broken by a hash of the columns the
+caller asks for, so the choice is repeatable and every column a query reads
+comes from the same version.
+
+Plan: one aggregate on ``id`` keeping ``max_by(row, order)``. Its partial
+aggregate reduces each id to one row inside every map task before the
+shuffle, so a deck id that holds a huge share of the rows is reduced before it
+is exchanged. Only the requested columns are read: Catalyst prunes the rest
+from the Parquet scan, and because the aggregate keeps one struct, every
+branch of a query that uses the result shares the same exchange.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decklens.schema import CANONICAL_COLUMNS
 
 
-def version_order(fetched_col: str | None = "fetchedAt") -> list[Column]:
-    """Ordering that puts a deck's current version first."""
-    order = [F.col("updatedDatetime").desc_nulls_last()]
+def version_order(columns: list[str], fetched_col: str | None = "fetchedAt") -> Column:
+    """Sort key whose maximum is a deck's current version."""
+    parts = [
+        F.col("updatedDatetime").isNotNull().alias("hasTime"),
+        F.col("updatedDatetime").alias("time"),
+    ]
     if fetched_col:
-        order.append(F.col(fetched_col).desc_nulls_last())
-    order.append(F.xxhash64(*CANONICAL_COLUMNS).desc())
-    return order
-
-
-def latest_versions(decks: DataFrame, key: str = "id", fetched_col: str | None = "fetchedAt") -> DataFrame:
-    """Keep the current version of every ``key``; returns the canonical columns."""
-    w = Window.partitionBy(key).orderBy(*version_order(fetched_col))
-    return (
-        decks.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .select(*CANONICAL_COLUMNS)
+        parts.append(F.col(fetched_col).alias("fetched"))
+    parts.append(F.xxhash64(*columns).alias("tie"))
+    return F.struct(*parts)
+
+
+def latest_versions(
+    decks: DataFrame, columns: list[str] | None = None, key: str = "id", fetched_col: str | None = "fetchedAt"
+) -> DataFrame:
+    """Keep the current version of every ``key``, with ``columns`` (default: the canonical columns)."""
+    columns = list(columns or CANONICAL_COLUMNS)
+    if key not in columns:
+        columns.insert(0, key)
+    values = [c for c in columns if c != key]
+    if not values:
+        return decks.select(key).distinct()
+    current = decks.groupBy(key).agg(
+        F.max_by(F.struct(*values), version_order(columns, fetched_col)).alias("_v")
     )
+    return current.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in columns])

@@ -26,6 +26,10 @@ def normalized_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_records(raw_records(spark, tables_dir), keep=["fetchedAt"])
 
 
-def canonical_decks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """C: one current canonical row per deck id."""
-    return latest_versions(normalized_records(spark, tables_dir))
+def canonical_decks(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """C: one current canonical row per deck id, with ``columns`` (default: all 27).
+
+    Asking only for the columns a job uses keeps the other columns (above all
+    the two boards) out of the scan and the shuffle.
+    """
+    return latest_versions(normalized_records(spark, tables_dir), columns)

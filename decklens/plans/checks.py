@@ -60,14 +60,14 @@ def decks_missing_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "decks"),
         read_table(spark, tables_dir, "maindecks"),
         read_table(spark, tables_dir, "sideboards"),
-        canonical_decks(spark, tables_dir),
+        canonical_decks(spark, tables_dir, ["id", "maindeck", "sideboard"]),
     )
 
 
 def duplicate_deck_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key values occurring more than once in the stored tables or in the canonical decks."""
     sources = {t: read_table(spark, tables_dir, t, ["id"]) for t in ("decks", "people", "archetypes", "maindecks", "sideboards")}
-    sources["canonical"] = canonical_decks(spark, tables_dir).select("id")
+    sources["canonical"] = canonical_decks(spark, tables_dir, ["id"])
     parts = [M.duplicate_keys(df, "id").select(F.lit(t).alias("tableName"), "keyValue", "rows") for t, df in sources.items()]
     out = parts[0]
     for p in parts[1:]:

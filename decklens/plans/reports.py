@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from decklens.operators import reports as R
 from decklens.operators.maintain import rebuild_canonical
 from decklens.plans.canonical import canonical_decks, normalized_records
+from decklens.schema import GROUP
 from decklens.sources.tables import read_table
 
+# Canonical columns each family of reports reads.
+WIN_RATE_COLUMNS = [*GROUP, "personId", "wins", "matches"]
+DAY_COLUMNS = [*GROUP, "personId", "matches", "createdDatetime", "updatedDatetime"]
+CONSENSUS_COLUMNS = ["id", *GROUP, "wins", "losses", "matches", "maindeck", "sideboard"]
+
 
 def normalize_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records in canonical form (27 columns plus ``fetchedAt``); repeats stay."""
@@ -27,47 +33,47 @@ def latest_deck_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archetype_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which archetypes win most, per season, source and archetype."""
-    return R.archetype_win_rate(canonical_decks(spark, tables_dir))
+    return R.archetype_win_rate(canonical_decks(spark, tables_dir, WIN_RATE_COLUMNS))
 
 
 def archetype_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily active players per season, source and archetype."""
-    return R.archetype_day(canonical_decks(spark, tables_dir))
+    return R.archetype_day(canonical_decks(spark, tables_dir, DAY_COLUMNS))
 
 
 def average_archetype_maindeck(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maindeck card inclusion statistics per season, source and archetype."""
-    return R.card_stats(canonical_decks(spark, tables_dir), "maindeck")
+    return R.card_stats(canonical_decks(spark, tables_dir, ["id", *GROUP, "wins", "matches", "maindeck"]), "maindeck")
 
 
 def average_archetype_sideboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sideboard card inclusion statistics per season, source and archetype."""
-    return R.card_stats(canonical_decks(spark, tables_dir), "sideboard")
+    return R.card_stats(canonical_decks(spark, tables_dir, ["id", *GROUP, "wins", "matches", "sideboard"]), "sideboard")
 
 
 def average_archetype_deck(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consensus 60 + 15 list per group, decks weighted by matches played."""
-    return R.average_archetype_deck(canonical_decks(spark, tables_dir))
+    return R.average_archetype_deck(canonical_decks(spark, tables_dir, CONSENSUS_COLUMNS))
 
 
 def average_net_wins_archetype_deck(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consensus 60 + 15 list per group, decks weighted by net wins."""
-    return R.average_net_wins_archetype_deck(canonical_decks(spark, tables_dir))
+    return R.average_net_wins_archetype_deck(canonical_decks(spark, tables_dir, CONSENSUS_COLUMNS))
 
 
 def consensus_deck_uniform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consensus 60 + 15 list per group, every deck weighted equally."""
-    return R.consensus_deck_uniform(canonical_decks(spark, tables_dir))
+    return R.consensus_deck_uniform(canonical_decks(spark, tables_dir, CONSENSUS_COLUMNS))
 
 
 def archetype_deck_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decks per season, source and archetype."""
-    return R.deck_counts(canonical_decks(spark, tables_dir))
+    return R.deck_counts(canonical_decks(spark, tables_dir, GROUP))
 
 
 def source_rollup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decks per season under each source and under ``Both``."""
-    return R.source_rollup_counts(canonical_decks(spark, tables_dir))
+    return R.source_rollup_counts(canonical_decks(spark, tables_dir, ["seasonId", "sourceName"]))
 
 
 # ------------------------------------------------------- over the stored tables
