@@ -72,21 +72,22 @@ def plan_load(spark: SparkSession, stored: dict[str, DataFrame], batch: DataFram
     return LoadPlan(changed, tables)
 
 
-def write_load(plan: LoadPlan, out_dir: str) -> dict[str, int]:
+def write_load(plan: LoadPlan, out_dir: str, mode: str = "errorifexists") -> dict[str, int]:
     """Write the five tables (``decks`` last) and return the rows written per table."""
-    return {t: sink_parquet_counted(plan.tables[t], f"{out_dir}/{t}.parquet") for t in STORED_TABLES}
+    return {t: sink_parquet_counted(plan.tables[t], f"{out_dir}/{t}.parquet", mode) for t in STORED_TABLES}
 
 
 def run_load(spark: SparkSession, stored_dir: str, batch: DataFrame, out_dir: str,
-             quarantine: DataFrame | None = None) -> dict[str, int]:
+             quarantine: DataFrame | None = None, mode: str = "errorifexists") -> dict[str, int]:
     """Load ``batch`` into the tables of ``stored_dir`` and publish the result in ``out_dir``.
 
     ``quarantine`` rows (records that cannot be loaded) are written next to
-    the tables first. Returns the rows written per table.
+    the tables first. Returns the rows written per table. ``mode`` is the
+    write mode of every table (``overwrite`` lets a replay rewrite its folder).
     """
     if quarantine is not None:
-        sink_parquet(quarantine, f"{out_dir}/quarantine.parquet")
-    return write_load(plan_load(spark, _stored(spark, stored_dir), batch), out_dir)
+        sink_parquet(quarantine, f"{out_dir}/quarantine.parquet", mode=mode)
+    return write_load(plan_load(spark, _stored(spark, stored_dir), batch), out_dir, mode)
 
 
 def reconcile(spark: SparkSession, out_dir: str, sent: dict[str, int]) -> DataFrame:

@@ -35,15 +35,16 @@ def page_batch(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return batch, Q.validate_records(records), P.unreadable_pages(pages)
 
 
-def ingest_pages(spark: SparkSession, pages: DataFrame, stored_dir: str, out_dir: str) -> dict[str, int]:
+def ingest_pages(spark: SparkSession, pages: DataFrame, stored_dir: str, out_dir: str,
+                 mode: str = "errorifexists") -> dict[str, int]:
     """The daily job: load the decks of ``pages`` into the tables of ``stored_dir``, publishing to ``out_dir``.
 
     Unreadable pages and invalid records are written to quarantine tables
     next to the output and do not stop the load. Returns rows written per table.
     """
     batch, invalid, unreadable = page_batch(pages)
-    sink_parquet(unreadable, f"{out_dir}/quarantine_pages.parquet")
-    return run_load(spark, stored_dir, batch, out_dir, invalid)
+    sink_parquet(unreadable, f"{out_dir}/quarantine_pages.parquet", mode=mode)
+    return run_load(spark, stored_dir, batch, out_dir, invalid, mode)
 
 
 def ingest_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
