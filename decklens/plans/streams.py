@@ -18,6 +18,19 @@ from decklens.streaming.common import stream_table
 from decklens.streaming.ingest import PAGE_SCHEMA, ingest_page_stream
 from decklens.sources.tables import read_table
 
+# The batch job whose result each stream reaches once every landed file is
+# processed (for the page ingest: when the pages arrive in one micro-batch).
+BATCH_EQUIVALENT = {
+    "stream_current_decks": "latest_deck_versions",
+    "stream_archetype_win_rate": "archetype_win_rate",
+    "stream_archetype_day": "archetype_day",
+    "stream_card_popularity": "card_popularity_by_season",
+    "stream_quarantine_invalid": "validate_raw_records",
+    "stream_late_arrivals": "late_arrivals_by_day",
+    "stream_page_audit": "page_fetch_audit",
+    "stream_ingest_pages": "ingest_landed_pages",
+}
+
 WIN_RATE_OUTPUT = ["seasonId", "sourceName", "archetypeId", "archetypeName", "players", "decks", "wins", "matches",
                    "winRate", "smoothedWinRate"]
 DAY_OUTPUT = ["seasonId", "sourceName", "date", "archetypeId", "archetypeName", "players"]

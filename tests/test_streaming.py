@@ -46,15 +46,7 @@ def landed_dir(odd_untied_dir, tmp_path_factory):
     return out
 
 
-CASES = {
-    "stream_current_decks": "latest_deck_versions",
-    "stream_archetype_win_rate": "archetype_win_rate",
-    "stream_archetype_day": "archetype_day",
-    "stream_card_popularity": "card_popularity_by_season",
-    "stream_quarantine_invalid": "validate_raw_records",
-    "stream_late_arrivals": "late_arrivals_by_day",
-    "stream_page_audit": "page_fetch_audit",
-}
+CASES = {k: v for k, v in streams.BATCH_EQUIVALENT.items() if k != "stream_ingest_pages"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
