@@ -12,10 +12,11 @@ Scale notes
   with :func:`with_both` before grouping, since they cannot be summed.
 * Board reports work on board *lines* ``(id, n, name)``; a line table can come
   from exploding canonical boards or straight from the stored board tables.
-* Consensus lists sum deck weights per ``(group, card, n)`` before expanding a
-  line into its copies, so the expansion runs on aggregated rows; the per-group
-  ranking is a ``row_number`` filter with a literal bound, planned as a
-  ``WindowGroupLimit`` that trims each map task to the top slots first.
+* Consensus lists sum deck weights per ``(group, card, n)`` and rank runs of
+  equally weighted copies instead of single copies, so no line is expanded;
+  the per-group ranking is a ``row_number`` filter with a literal bound,
+  planned as a ``WindowGroupLimit`` that trims each map task to the top runs
+  first.
 """
 
 from __future__ import annotations
@@ -161,10 +162,47 @@ def card_stats(
     )
 
 
-def _top_slots(slot_weights: DataFrame, group: list[str], k: int) -> DataFrame:
-    """Keep the ``k`` heaviest ``(card, copy)`` slots per group: weight desc, card, copy."""
-    w = Window.partitionBy(*group).orderBy(F.col("weight").desc(), F.col("card").asc(), F.col("copy").asc())
-    return slot_weights.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.lit(k)).drop("_rank")
+def _copy_runs(line_rows: DataFrame, group: list[str]) -> DataFrame:
+    """Runs of equally weighted slots: ``(group, card, lo, hi, weight)``.
+
+    The weight of slot ``(card, copy)`` is the summed weight of the card's
+    lines with ``n > copy``, so it only changes where some line's ``n`` ends.
+    With the distinct counts ``n1 < n2 < ...`` of a card, copies
+    ``[n(j-1), n(j))`` form one run whose weight is the summed weight of the
+    lines with ``n >= n(j)``. No line is expanded into its copies, so a huge
+    ``n`` costs one row.
+    """
+    key = [*group, "card"]
+    per_count = line_rows.groupBy(*key, "n").agg(F.sum("weight").alias("_w"))
+    down = Window.partitionBy(*key).orderBy(F.col("n").desc())
+    return per_count.select(
+        *key,
+        F.lead("n", 1, 0).over(down).cast("bigint").alias("lo"),
+        F.col("n").cast("bigint").alias("hi"),
+        F.sum("_w").over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("weight"),
+    )
+
+
+def _top_slot_counts(runs: DataFrame, group: list[str], k: int) -> DataFrame:
+    """Per group, how many of the ``k`` heaviest slots (weight desc, card, copy) each card holds.
+
+    Slots in a run share weight and card and are ordered by copy, so ordering
+    runs by ``(weight desc, card, lo)`` orders the slots. Every run holds at
+    least one slot, so only a group's first ``k`` runs can hold kept slots: the
+    ``row_number`` bound lets Spark trim each map task to them before the
+    shuffle. The running slot total then cuts the last kept run short.
+    """
+    w = Window.partitionBy(*group).orderBy(F.col("weight").desc(), F.col("card").asc(), F.col("lo").asc())
+    size = F.col("hi") - F.col("lo")
+    ranked = runs.select(
+        *group, "card", size.alias("_size"),
+        F.row_number().over(w).alias("_rank"),
+        F.sum(size).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_through"),
+    )
+    before = F.col("_through") - F.col("_size")
+    return ranked.where((F.col("_rank") <= F.lit(k)) & (before < F.lit(k))).select(
+        *group, "card", F.least(F.col("_size"), F.lit(k) - before).alias("n")
+    )
 
 
 def consensus_board(
@@ -178,21 +216,19 @@ def consensus_board(
     the group's lines of that card with ``n > copy``. The ``k`` heaviest slots
     are kept (zero weights qualify) and counted per card; the array is sorted
     by ``n`` descending, then name.
+
+    Plan: lines are counted under their source and ``Both`` before one partial
+    aggregate per ``(group, card, n)``; the runs and the top-slot ranking are
+    windows, and the per-card counts and the list are aggregated in the
+    ranking's partitioning by group, so they add no shuffle. At most ``k``
+    rows reach each group's list.
     """
     group = group or GROUP
-    per_count = rollup_additive(
-        _lines_with_facts(weighted, board, [*group, "weight"], lines).where(F.col("n") > 0),
-        [*group, "card", "n"],
-        {"weight": F.sum("weight")},
-    )
-    slots = (
-        per_count.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-        .groupBy(*group, "card", "copy")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    kept = _top_slots(slots, group, k).groupBy(*group, "card").agg(F.count(F.lit(1)).alias("n"))
+    line_rows = with_both(_lines_with_facts(weighted, board, [*group, "weight"], lines).where(F.col("n") > 0))
+    kept = _top_slot_counts(_copy_runs(line_rows, group), group, k)
+    per_card = kept.groupBy(*group, "card").agg(F.sum("n").alias("n"))
     ordered = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("negN"), F.col("card").alias("name"))))
-    return kept.groupBy(*group).agg(
+    return per_card.groupBy(*group).agg(
         F.transform(ordered, lambda s: F.struct(s["name"].alias("name"), (-s["negN"]).alias("n"))).alias("cards")
     )
 

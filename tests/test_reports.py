@@ -44,3 +44,54 @@ def test_latest_version_law_on_ties(spark, odd_dir):
     newest = inputs.groupBy("id").agg(F.max("updatedDatetime").alias("t"))
     mismatched = current.join(newest, "id").where(~F.col("t").eqNullSafe(F.col("updatedDatetime")))
     assert mismatched.count() == 0
+
+
+def _brute_force_consensus(rows, k):
+    """Expand every line into its copies, weigh each slot and keep the k first."""
+    slots = {}
+    for _id, group, weight, board in rows:
+        for n, name in board:
+            for copy in range(n):
+                key = (group, name, copy)
+                slots.setdefault(key, None)
+                if weight is not None:
+                    slots[key] = (slots[key] or 0) + weight
+    out = {}
+    for group in {r[1] for r in rows}:
+        ranked = sorted(
+            ((w, name, copy) for (g, name, copy), w in slots.items() if g == group),
+            key=lambda s: (s[0] is None, -(s[0] or 0), s[1], s[2]),
+        )
+        counts = {}
+        for _w, name, _copy in ranked[:k]:
+            counts[name] = counts.get(name, 0) + 1
+        out[group] = sorted(counts.items(), key=lambda c: (-c[1], c[0]))
+    return out
+
+
+def test_consensus_board_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from decklens.operators.reports import consensus_board
+
+    # Small made-up decks: negative and zero weights, a card on two lines, a
+    # count far above the list size, ties between cards, and an empty board.
+    rows = [
+        (1, "a", 5, [(4, "Bolt"), (2, "Island"), (1, "Bolt")]),
+        (2, "a", 3, [(3, "Bolt"), (70, "Swamp")]),
+        (3, "a", -4, [(1, "Swamp"), (2, "Island")]),
+        (4, "a", 0, [(5, "Opt")]),
+        (5, "b", 1, [(2, "Opt"), (2, "Bolt")]),
+        (6, "b", 1, [(2, "Bolt"), (0, "Opt")]),
+        (7, "c", 2, []),
+        (8, "d", -1, [(3, "Opt"), (1, "Bolt")]),
+        (9, "d", 2, [(90, "Swamp")]),
+    ]
+    df = spark.createDataFrame(
+        rows, "id bigint, g string, weight bigint, maindeck array<struct<n:int,name:string>>"
+    ).withColumn("sourceName", F.lit("League"))
+    for k in (1, 3, 7, 60):
+        got = consensus_board(df, "maindeck", k, ["g", "sourceName"]).where("sourceName = 'League'").collect()
+        result = {r["g"]: [(c["name"], c["n"]) for c in r["cards"]] for r in got}
+        expected = {g: v for g, v in _brute_force_consensus([r for r in rows if r[0] != 7], k).items() if v}
+        assert result == expected, k
