@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from decklens.functions import color_string, ratio
 from decklens.operators.reports import DEFAULT_AS_OF, active_days, filter_min_matches
 from decklens.operators.rollup import with_both
+from decklens.session import materialize
 
 
 def deck_cards(decks: DataFrame, boards: tuple[str, ...] = ("maindeck",), extra: list[str] | None = None) -> DataFrame:
@@ -77,26 +78,54 @@ def card_first_seen(decks: DataFrame) -> DataFrame:
     )
 
 
+# Frequent cards are broadcast to every task only up to this many names;
+# beyond it the semi-join shuffles instead.
+MAX_BROADCAST_CARDS = 1_000_000
+
+
+def card_sets(decks: DataFrame, board: str = "maindeck") -> DataFrame:
+    """``(id, cards)``: each deck's distinct names of entries with ``n > 0``, computed inside its row."""
+    names = F.transform(F.filter(board, lambda e: e["n"] > 0), lambda e: e["name"])
+    return decks.select("id", F.array_distinct(names).alias("cards"))
+
+
 def card_pair_cooccurrence(decks: DataFrame, min_share: float = 0.002, min_decks: int = 2) -> DataFrame:
     """Pairs of maindeck cards played together in at least ``max(ceil(share x decks), min_decks)`` decks.
 
-    Only cards that are themselves frequent enough can be in a frequent pair,
-    so card sets are first reduced to those cards; pairs are then formed
-    within each deck's bounded card set and counted.
+    A pair can only be that frequent if both its cards are, so the frequent
+    cards are found first (one aggregate per card), written to the shared work
+    folder, and their count checked before they are broadcast. Each deck's set
+    is then reduced to frequent cards in place (the decks arrive partitioned by
+    id, so regrouping a deck's cards moves no data), its pairs are formed
+    inside the row, and pair counts are summed with a partial aggregate.
     """
-    total = decks.count()
+    total = decks.select("id").count()
     threshold = max(math.ceil(Fraction(str(min_share)) * total), min_decks)
-    per_deck = deck_cards(decks).select("id", "card")
+    sets = card_sets(decks)
+    per_deck = sets.select("id", F.explode("cards").alias("card")).where(F.col("card").isNotNull())
     card_decks = per_deck.groupBy("card").agg(F.count(F.lit(1)).alias("decks"))
-    frequent = card_decks.where(F.col("decks") >= threshold).select("card")
-    sets = per_deck.join(frequent, "card")
-    a = sets.select("id", F.col("card").alias("cardA"))
-    b = sets.select("id", F.col("card").alias("cardB"))
-    pairs = a.join(b, "id").where(F.col("cardA") < F.col("cardB")).groupBy("cardA", "cardB").agg(
-        F.count(F.lit(1)).alias("together")
-    ).where(F.col("together") >= threshold)
-    da = card_decks.select(F.col("card").alias("cardA"), F.col("decks").alias("decksA"))
-    db = card_decks.select(F.col("card").alias("cardB"), F.col("decks").alias("decksB"))
+    frequent = materialize(card_decks.where(F.col("decks") >= threshold), "frequent-cards")
+    if frequent.count() <= MAX_BROADCAST_CARDS:
+        frequent = F.broadcast(frequent)
+    kept = per_deck.join(frequent.select("card"), "card", "left_semi")
+    frequent_sets = kept.groupBy("id").agg(F.array_sort(F.collect_list("card")).alias("cards"))
+    pairs_of = F.flatten(
+        F.transform(
+            "cards",
+            lambda a, i: F.transform(
+                F.slice("cards", i + 2, F.greatest(F.size("cards") - i - 1, F.lit(0))),
+                lambda b: F.struct(a.alias("cardA"), b.alias("cardB")),
+            ),
+        )
+    )
+    pairs = (
+        frequent_sets.select(F.inline(pairs_of))
+        .groupBy("cardA", "cardB")
+        .agg(F.count(F.lit(1)).alias("together"))
+        .where(F.col("together") >= threshold)
+    )
+    da = frequent.select(F.col("card").alias("cardA"), F.col("decks").alias("decksA"))
+    db = frequent.select(F.col("card").alias("cardB"), F.col("decks").alias("decksB"))
     return pairs.join(da, "cardA").join(db, "cardB").select(
         "cardA", "cardB", "together", "decksA", "decksB",
         ratio("together", F.col("decksA") + F.col("decksB") - F.col("together")).alias("jaccard"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "decklens", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -37,3 +37,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared work folder and read it back.
+
+    The result has no lineage to recompute, so a lost executor costs a reread
+    of the written files, and a driver-side size check on it is cheap.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,3 +22,39 @@ NAMES = [
 def test_matches_reference_sql(spark, request, name, where):
     tables_dir = request.getfixturevalue(where)
     assert_matches_sql(getattr(analytics, name)(spark, tables_dir), tables_dir, name)
+
+
+def test_card_pair_cooccurrence_matches_brute_force(spark):
+    import itertools
+    import math
+
+    from decklens.operators.analytics import card_pair_cooccurrence
+
+    # Small made-up decks: a card on two lines, zero counts, a null name, an
+    # empty board and a deck holding a single card.
+    boards = [
+        [(4, "Bolt"), (2, "Island"), (1, "Bolt"), (3, "Opt")],
+        [(2, "Bolt"), (1, "Island"), (0, "Opt")],
+        [(1, None), (2, "Bolt"), (2, "Opt")],
+        [(1, "Island"), (1, "Opt"), (1, "Bolt"), (1, "Swamp")],
+        [],
+        [(1, "Swamp")],
+        [(3, "Island"), (3, "Swamp")],
+    ]
+    df = spark.createDataFrame(
+        [(i, b) for i, b in enumerate(boards)], "id bigint, maindeck array<struct<n:int,name:string>>"
+    )
+    sets = [{name for n, name in b if n > 0 and name is not None} for b in boards]
+    for share in (0.002, 0.4):
+        threshold = max(math.ceil(share * len(boards)), 2)
+        expected = {}
+        for a, b in itertools.combinations(sorted(set().union(*sets)), 2):
+            together = sum(1 for s in sets if a in s and b in s)
+            if together >= threshold:
+                da, db = sum(a in s for s in sets), sum(b in s for s in sets)
+                expected[(a, b)] = (together, da, db, together / (da + db - together))
+        got = {
+            (r.cardA, r.cardB): (r.together, r.decksA, r.decksB, r.jaccard)
+            for r in card_pair_cooccurrence(df, min_share=share).collect()
+        }
+        assert got == expected, share
