@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from decklens.functions import color_string, ratio
 from decklens.operators.reports import DEFAULT_AS_OF, active_days, filter_min_matches
 from decklens.operators.rollup import with_both
-from decklens.session import materialize
+from decklens.sources.sinks import materialize
 
 
 def deck_cards(decks: DataFrame, boards: tuple[str, ...] = ("maindeck",), extra: list[str] | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def card_pair_cooccurrence(decks: DataFrame, min_share: float = 0.002, min_decks
     sets = card_sets(decks)
     per_deck = sets.select("id", F.explode("cards").alias("card")).where(F.col("card").isNotNull())
     card_decks = per_deck.groupBy("card").agg(F.count(F.lit(1)).alias("decks"))
-    frequent = materialize(card_decks.where(F.col("decks") >= threshold), "frequent-cards")
+    frequent = materialize(decks.sparkSession, card_decks.where(F.col("decks") >= threshold), "frequent-cards")
     if frequent.count() <= MAX_BROADCAST_CARDS:
         frequent = F.broadcast(frequent)
     kept = per_deck.join(frequent.select("card"), "card", "left_semi")

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from decklens.functions import utc_date
 from decklens.schema import CANONICAL_COLUMNS
 
 
@@ -35,10 +36,38 @@ def version_order(columns: list[str], fetched_col: str | None = "fetchedAt") ->
     return F.struct(*parts)
 
 
+def replay_version_order(columns: list[str], fetched_col: str = "fetchedAt") -> Column:
+    """Sort key whose maximum is the version that loading one fetch day at a time leaves current.
+
+    Each day's load takes that day's current version and replaces the stored
+    deck only when the stored time is null or strictly older. So among the
+    versions with the greatest time, the one of the earliest UTC fetch day
+    stays; when every time is null, each day replaces the one before, so the
+    latest day's stays. Within that day, the usual order applies (latest
+    ``fetchedAt``, then the hash of ``columns``).
+    """
+    has_time = F.col("updatedDatetime").isNotNull()
+    day = F.unix_date(utc_date(fetched_col))
+    return F.struct(
+        has_time.alias("hasTime"),
+        F.col("updatedDatetime").alias("time"),
+        F.when(has_time, -day).otherwise(day).alias("day"),
+        F.col(fetched_col).alias("fetched"),
+        F.xxhash64(*columns).alias("tie"),
+    )
+
+
 def latest_versions(
-    decks: DataFrame, columns: list[str] | None = None, key: str = "id", fetched_col: str | None = "fetchedAt"
+    decks: DataFrame,
+    columns: list[str] | None = None,
+    key: str = "id",
+    fetched_col: str | None = "fetchedAt",
+    order: Column | None = None,
 ) -> DataFrame:
-    """Keep the current version of every ``key``, with ``columns`` (default: the canonical columns)."""
+    """Keep the current version of every ``key``, with ``columns`` (default: the canonical columns).
+
+    ``order`` replaces the default version order (:func:`version_order`).
+    """
     columns = list(columns or CANONICAL_COLUMNS)
     if key not in columns:
         columns.insert(0, key)
@@ -46,6 +75,6 @@ def latest_versions(
     if not values:
         return decks.select(key).distinct()
     current = decks.groupBy(key).agg(
-        F.max_by(F.struct(*values), version_order(columns, fetched_col)).alias("_v")
+        F.max_by(F.struct(*values), order if order is not None else version_order(columns, fetched_col)).alias("_v")
     )
     return current.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in columns])

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from decklens.operators import maintain as M
 from decklens.operators import quality as Q
-from decklens.plans.canonical import canonical_decks, raw_records
-from decklens.schema import FLAT_DECK_COLUMNS, STORED_TABLES
+from decklens.operators.versions import latest_versions, replay_version_order
+from decklens.plans.canonical import canonical_decks, normalized_records, raw_records
+from decklens.schema import CANONICAL_COLUMNS, FLAT_DECK_COLUMNS, STORED_TABLES
 from decklens.session import work_dir
 from decklens.sources.sinks import materialize, sink_parquet, sink_parquet_counted, with_surrogate_ids
 from decklens.sources.tables import StoredTables, read_table
@@ -157,6 +158,25 @@ def load_record_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, out, "decks")
 
 
+def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decks table after loading each UTC fetch day's records as its own load, in day order.
+
+    A day's load replaces a stored deck only with a strictly newer time (or
+    over a null time), so the day-by-day sequence ends where one load ends
+    whose batch holds, per deck, the version the sequence leaves current
+    (:func:`replay_version_order`): the greatest time from the earliest day
+    that reached it, or the latest day's version when every time is null.
+    That batch is one aggregate over all records, so the replay costs one
+    load instead of one per fetch day. The five tables are written as by
+    :func:`load_record_batch`; the decks table is returned.
+    """
+    out = work_dir(spark, "replay")
+    columns = list(CANONICAL_COLUMNS)
+    batch = latest_versions(normalized_records(spark, tables_dir), columns, order=replay_version_order(columns))
+    run_load(spark, tables_dir, batch, out, Q.validate_records(raw_records(spark, tables_dir)))
+    return read_table(spark, out, "decks")
+
+
 def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the records, then check each written table holds exactly the rows the load defined."""
     out = work_dir(spark, "load")

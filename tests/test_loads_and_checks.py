@@ -15,6 +15,7 @@ JOBS = {
     "insert_new_archetypes": loads.insert_new_archetypes,
     "replace_board_lines": loads.replace_board_lines,
     "load_record_batch": loads.load_record_batch,
+    "replay_daily_loads": loads.replay_daily_loads,
     "reconcile_load_counts": loads.reconcile_load_counts,
     "rebuild_canonical_decks": loads.rebuild_canonical_decks,
     "backfill_star_tables": loads.backfill_star_tables,
@@ -67,3 +68,51 @@ def test_backfill_fails_on_repeated_ids(spark, medium_dir):
 
     with pytest.raises(ValueError):
         loads.backfill(spark, normalized_records(spark, medium_dir).drop("fetchedAt"), work_dir(spark, "bad"))
+
+
+def test_replay_order_equals_day_by_day_loads(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from decklens.operators import maintain as M
+    from decklens.operators.versions import latest_versions, replay_version_order
+
+    def ts(day, hour=12):
+        return dt.datetime(2024, 3, day, hour)
+
+    def t(v):
+        return None if v is None else dt.datetime(2024, 1, 1) + dt.timedelta(days=v)
+
+    # Made-up versions (id, updated time, fetch time, value): ties on the
+    # greatest time across days and within a day, null times before and
+    # after real ones, and stored rows that are newer, equal, null or alone.
+    records = [
+        (1, t(5), ts(1), "a"), (1, t(5), ts(2), "b"), (1, t(3), ts(3), "c"),
+        (2, None, ts(1), "a"), (2, None, ts(2), "b"),
+        (3, t(7), ts(1), "x"),
+        (4, None, ts(1), "x"), (4, None, ts(2), "y"),
+        (5, None, ts(1), "n"), (5, t(6), ts(2), "z"),
+        (6, t(8), ts(1, 10), "p"), (6, t(8), ts(1, 13), "q"), (6, t(8), ts(2), "r"),
+        (7, None, ts(1), "a"), (7, t(2), ts(2), "b"), (7, None, ts(3), "c"),
+        (9, t(2), ts(1), "a"), (9, t(9), ts(2), "b"), (9, t(9), ts(3), "c"),
+        (10, t(4), ts(1, 23), "late"), (10, t(4), ts(2, 1), "next"),
+    ]
+    stored_rows = [(3, t(7), "S"), (4, None, "S"), (5, t(4), "S"), (8, t(9), "S")]
+    schema = "id bigint, updatedDatetime timestamp_ntz, fetchedAt timestamp, value string"
+    raw = spark.createDataFrame(records, schema)
+    stored = spark.createDataFrame(stored_rows, "id bigint, updatedDatetime timestamp_ntz, value string")
+    columns = ["id", "updatedDatetime", "value"]
+
+    def load(state, batch):
+        return M.upsert(state, M.changed_rows(batch, state).select(*state.columns))
+
+    state = stored
+    for day in sorted({r[2].date() for r in records}):
+        rows = raw.where(F.to_date("fetchedAt") == F.lit(day))
+        state = spark.createDataFrame(load(state, latest_versions(rows, columns)).collect(), stored.schema)
+    replay = load(stored, latest_versions(raw, columns, order=replay_version_order(columns)))
+    assert sorted(replay.collect()) == sorted(state.collect())
+    assert dict(sorted((r.id, r.value) for r in state.collect())) == {
+        1: "a", 2: "b", 3: "S", 4: "y", 5: "z", 6: "q", 7: "b", 8: "S", 9: "b", 10: "late",
+    }
