@@ -1,8 +1,8 @@
 """Data-quality checks and profiles of the raw records and the stored tables.
 
 Per-deck histories (versions, staleness) are computed on rows pre-aggregated
-per ``(id, fetchedAt, ...)`` before any window, so the window input of one deck
-is bounded by the number of fetch runs, not by how many copies were landed.
+per ``(id, updatedDate)`` before any window, so the window input of one deck is
+its number of versions, not how many times it was fetched or landed.
 """
 
 from __future__ import annotations
@@ -73,22 +73,36 @@ def out_of_domain_sources(raw: DataFrame) -> DataFrame:
     )
 
 
-def _prior_max_updated(per_fetch: DataFrame) -> Column:
-    """Greatest non-null ``updatedDate`` among rows of the same id fetched strictly earlier."""
-    w = Window.partitionBy("id").orderBy(F.unix_micros("fetchedAt")).rangeBetween(Window.unboundedPreceding, -1)
-    return F.max("updatedDate").over(w)
+def _version_spans(raw: DataFrame) -> DataFrame:
+    """Per id and ``updatedDate`` (null as one value): rows, first and last fetch, and ``_newerFirst``.
+
+    A row is stale when a newer version was fetched strictly before it, that
+    is, when its ``fetchedAt`` is after ``_newerFirst``, the earliest first
+    fetch of any newer non-null version. Re-fetches of one version collapse in
+    the partial aggregate, so the window runs over a deck's versions, not over
+    its fetches; a deck fetched very often is still one short window.
+    """
+    spans = raw.groupBy("id", "updatedDate").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("fetchedAt").alias("_first"), F.max("fetchedAt").alias("_last")
+    )
+    newer = (
+        Window.partitionBy("id")
+        .orderBy(F.col("updatedDate").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return spans.withColumn(
+        "_newerFirst", F.when(F.col("updatedDate").isNotNull(), F.min("_first").over(newer))
+    )
 
 
 def deck_version_history(raw: DataFrame) -> DataFrame:
     """Per deck id: rows, distinct versions, fetch span, late stale versions and reclassification."""
-    per_version = raw.groupBy("id", "fetchedAt", "updatedDate").agg(F.count(F.lit(1)).alias("_rows"))
-    flagged = per_version.withColumn("_prior", _prior_max_updated(per_version))
-    history = flagged.groupBy("id").agg(
+    history = _version_spans(raw).groupBy("id").agg(
         F.sum("_rows").cast("bigint").alias("rows"),
-        (F.count_distinct("updatedDate") + F.max(F.col("updatedDate").isNull().cast("int"))).cast("bigint").alias("versions"),
-        F.min("fetchedAt").alias("firstFetchedAt"),
-        F.max("fetchedAt").alias("lastFetchedAt"),
-        F.coalesce(F.max(F.col("updatedDate") < F.col("_prior")), F.lit(False)).alias("outOfOrder"),
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
+        F.min("_first").alias("firstFetchedAt"),
+        F.max("_last").alias("lastFetchedAt"),
+        F.coalesce(F.max(F.col("_last") > F.col("_newerFirst")), F.lit(False)).alias("outOfOrder"),
     )
     reclassified = raw.where(F.col("archetypeId").isNotNull()).groupBy("id").agg(
         (F.count_distinct("archetypeId") > 1).alias("reclassified")
@@ -103,17 +117,18 @@ def late_arrivals_by_day(raw: DataFrame, late_after: int = LATE_AFTER_SECONDS) -
     """Per UTC fetch date: rows landed, rows landed late, and stale re-fetches of older versions."""
     reference = F.coalesce(F.greatest("createdDate", "updatedDate"), F.col("createdDate"))
     late = (F.unix_seconds("fetchedAt") - reference) > late_after
-    per_version = raw.groupBy("id", "fetchedAt", "updatedDate", late.alias("_late")).agg(
+    per_fetch = raw.groupBy("id", "updatedDate", "fetchedAt", late.alias("_late")).agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    stale = F.coalesce(F.col("updatedDate") < _prior_max_updated(per_version), F.lit(False))
+    newer = _version_spans(raw).where(F.col("_newerFirst").isNotNull()).select("id", "updatedDate", "_newerFirst")
+    stale = F.coalesce(F.col("fetchedAt") > F.col("_newerFirst"), F.lit(False))
     return (
-        per_version.withColumn("_stale", stale)
+        per_fetch.join(newer, ["id", "updatedDate"], "left")
         .groupBy(utc_date("fetchedAt").alias("fetchDate"))
         .agg(
             F.sum("_rows").cast("bigint").alias("rows"),
             F.sum(F.when(F.col("_late"), F.col("_rows")).otherwise(0)).cast("bigint").alias("lateRows"),
-            F.sum(F.when(F.col("_stale"), F.col("_rows")).otherwise(0)).cast("bigint").alias("staleRows"),
+            F.sum(F.when(stale, F.col("_rows")).otherwise(0)).cast("bigint").alias("staleRows"),
         )
     )
 

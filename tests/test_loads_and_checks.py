@@ -116,3 +116,38 @@ def test_replay_order_equals_day_by_day_loads(spark):
     assert dict(sorted((r.id, r.value) for r in state.collect())) == {
         1: "a", 2: "b", 3: "S", 4: "y", 5: "z", 6: "q", 7: "b", 8: "S", 9: "b", 10: "late",
     }
+
+
+def test_staleness_matches_brute_force(spark):
+    import datetime as dt
+
+    from decklens.operators.quality import deck_version_history, late_arrivals_by_day
+
+    def at(day, hour):
+        return dt.datetime(2024, 5, day, hour, tzinfo=dt.timezone.utc)
+
+    # Made-up fetches (id, updatedDate, fetchedAt): one deck fetched many
+    # times, a newer version fetched at the same instant as an older one,
+    # null versions, and old versions re-fetched after newer ones.
+    rows = [(1, 100, at(1, h)) for h in range(24)] + [
+        (1, 200, at(2, 5)), (1, 100, at(2, 6)), (1, 150, at(2, 7)), (1, None, at(3, 1)),
+        (2, 300, at(1, 1)), (2, 200, at(1, 1)), (2, 200, at(1, 2)),
+        (3, None, at(1, 1)), (3, 10, at(1, 2)), (3, None, at(1, 3)),
+        (4, 5, at(1, 4)), (4, 5, at(1, 4)),
+    ]
+    raw = spark.createDataFrame(
+        [(i, u, f, 0, "X") for i, u, f in rows],
+        "id bigint, updatedDate bigint, fetchedAt timestamp, createdDate bigint, archetypeId string",
+    )
+
+    def stale(i, u, f):
+        return u is not None and any(j == i and w is not None and g < f and w > u for j, w, g in rows)
+
+    got_history = {r.id: r.outOfOrder for r in deck_version_history(raw).collect()}
+    assert got_history == {i: any(stale(*r) for r in rows if r[0] == i) for i in {r[0] for r in rows}}
+    expected_days = {}
+    for r in rows:
+        day = r[2].date()
+        expected_days[day] = expected_days.get(day, 0) + stale(*r)
+    got_days = {r.fetchDate: r.staleRows for r in late_arrivals_by_day(raw).collect()}
+    assert got_days == expected_days
