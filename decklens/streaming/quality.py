@@ -43,21 +43,35 @@ def _stale_counts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
     Rows arrive in fetch order across micro-batches; rows sharing a fetch time
     may be split between two micro-batches, so the state keeps the greatest
-    update time before the latest fetch time apart from the one at it.
+    update time before the latest fetch time apart from the one at it. Within
+    a micro-batch the greatest earlier update time is a running maximum over
+    the per-fetch-time maxima, computed column-wise.
     """
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("fetched")
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows["updatedDate"] = rows["updatedDate"].astype("float64")
     last, before, at_last = state.get if state.exists else (None, None, None)
-    out = []
-    for fetched, group in rows.groupby("fetched", sort=True):
-        if last is None or fetched > last:
-            before, at_last, last = _max(before, at_last), None, fetched
-        prior = before
-        updated = group["updatedDate"]
-        stale = updated.notna() & (prior is not None) & (updated < (prior if prior is not None else 0))
-        at_last = _max(at_last, updated.max())
-        out.append(pd.DataFrame({"fetchDate": group["fetchDate"], "late": group["late"], "stale": stale}))
-    state.update((int(last), None if before is None else int(before), None if at_last is None else int(at_last)))
-    flags = pd.concat(out, ignore_index=True)
+    per_fetch = rows.groupby("fetched", sort=True)["updatedDate"].max()
+    # A fetch time whose versions are all null leaves the running maximum as it was.
+    earlier_in_batch = per_fetch.cummax().ffill().shift(1)
+    fetched = rows["fetched"]
+    if last is None:
+        carried = pd.Series(float("nan"), index=rows.index)
+    else:
+        # Rows after the stored latest fetch time also follow the versions fetched at it.
+        carried = fetched.gt(last).map({True: _max(before, at_last), False: before}).astype("float64")
+    prior = pd.concat([fetched.map(earlier_in_batch), carried], axis=1).max(axis=1)
+    stale = rows["updatedDate"].notna() & prior.notna() & (rows["updatedDate"] < prior)
+
+    newest = int(per_fetch.index.max())
+    latest = newest if last is None else max(int(last), newest)
+    state_before = [before] if last is not None and latest == last else [before, at_last]
+    batch_before = per_fetch[per_fetch.index < latest].max() if (per_fetch.index < latest).any() else None
+    new_before = _max(*state_before, batch_before)
+    new_at_last = _max(at_last if last is not None and latest == last else None,
+                       per_fetch.get(latest) if latest in per_fetch.index else None)
+    state.update((latest, None if new_before is None else int(new_before),
+                  None if new_at_last is None else int(new_at_last)))
+    flags = pd.DataFrame({"fetchDate": rows["fetchDate"], "late": rows["late"], "stale": stale})
     counts = flags.groupby("fetchDate").agg(rows=("late", "size"), lateRows=("late", "sum"), staleRows=("stale", "sum"))
     yield counts.reset_index().astype({"rows": "int64", "lateRows": "int64", "staleRows": "int64"})
 
