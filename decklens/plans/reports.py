@@ -18,6 +18,7 @@ from decklens.sources.tables import read_table
 # Canonical columns each family of reports reads.
 WIN_RATE_COLUMNS = [*GROUP, "personId", "wins", "matches"]
 DAY_COLUMNS = [*GROUP, "personId", "matches", "createdDatetime", "updatedDatetime"]
+MAINDECK_STATS_COLUMNS = ["id", *GROUP, "wins", "matches", "maindeck"]
 CONSENSUS_COLUMNS = ["id", *GROUP, "wins", "losses", "matches", "maindeck", "sideboard"]
 
 
@@ -43,7 +44,7 @@ def archetype_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def average_archetype_maindeck(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maindeck card inclusion statistics per season, source and archetype."""
-    return R.card_stats(canonical_decks(spark, tables_dir, ["id", *GROUP, "wins", "matches", "maindeck"]), "maindeck")
+    return R.card_stats(canonical_decks(spark, tables_dir, MAINDECK_STATS_COLUMNS), "maindeck")
 
 
 def average_archetype_sideboard(spark: SparkSession, tables_dir: str) -> DataFrame:

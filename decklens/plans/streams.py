@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from decklens.operators import analytics as A
 from decklens.operators import reports as R
-from decklens.plans.reports import DAY_COLUMNS, WIN_RATE_COLUMNS
+from decklens.plans.reports import DAY_COLUMNS, MAINDECK_STATS_COLUMNS, WIN_RATE_COLUMNS
 from decklens.session import work_dir
 from decklens.streaming import current as C
 from decklens.streaming import quality as Q
@@ -25,6 +25,7 @@ BATCH_EQUIVALENT = {
     "stream_archetype_win_rate": "archetype_win_rate",
     "stream_archetype_day": "archetype_day",
     "stream_card_popularity": "card_popularity_by_season",
+    "stream_average_archetype_maindeck": "average_archetype_maindeck",
     "stream_quarantine_invalid": "validate_raw_records",
     "stream_late_arrivals": "late_arrivals_by_day",
     "stream_page_audit": "page_fetch_audit",
@@ -35,6 +36,8 @@ WIN_RATE_OUTPUT = ["seasonId", "sourceName", "archetypeId", "archetypeName", "pl
                    "winRate", "smoothedWinRate"]
 DAY_OUTPUT = ["seasonId", "sourceName", "date", "archetypeId", "archetypeName", "players"]
 POPULARITY_OUTPUT = ["seasonId", "card", "decks", "copies", "share"]
+CARD_STATS_OUTPUT = ["seasonId", "sourceName", "archetypeId", "archetypeName", "card", "decks", "wins", "matches",
+                     "includeRate", "includeAverageNumber", "winRate"]
 
 
 def _maintained(spark: SparkSession, tables_dir: str, name: str, report, columns: list[str],
@@ -70,6 +73,19 @@ def stream_card_popularity(spark: SparkSession, tables_dir: str, files_per_batch
     return C.read_report(spark, out, "card_popularity", POPULARITY_OUTPUT)
 
 
+def stream_average_archetype_maindeck(spark: SparkSession, tables_dir: str,
+                                      files_per_batch: int | None = None) -> DataFrame:
+    """Maindeck card inclusion statistics per season, source and archetype, kept current as records land.
+
+    Each micro-batch recomputes the statistics of the seasons it touched, so a
+    deck whose new version changed its cards, archetype or record moves out of
+    its old group's counts and into its new one.
+    """
+    out = _maintained(spark, tables_dir, "card_stats", lambda d: R.card_stats(d, "maindeck"),
+                      MAINDECK_STATS_COLUMNS, files_per_batch)
+    return C.read_report(spark, out, "card_stats", CARD_STATS_OUTPUT)
+
+
 def stream_quarantine_invalid(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Invalid raw records diverted to a quarantine as they land."""
     out = work_dir(spark, "stream-quarantine")
