@@ -6,6 +6,10 @@ they are appended to a change log partitioned by batch id, and the current
 table is, per id, the row of its latest batch. A version that lands after a
 newer one does not change the aggregate, so it emits nothing.
 
+Every ``snapshot_every`` micro-batches the current table is also written as a
+snapshot, so finding the current versions reads the latest committed snapshot
+and only the log partitions after it, not the whole log.
+
 A report kept up to date is recomputed, after each micro-batch, for the
 seasons the batch touched: the seasons of the new versions and of the
 versions they replaced. Those season partitions of the report are replaced,
@@ -23,7 +27,18 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from decklens.operators.normalize import normalize_records
 from decklens.operators.versions import latest_versions
 from decklens.schema import CANONICAL_COLUMNS, RAW_DECK_FIELDS
-from decklens.streaming.common import BATCH, latest_per_key, run_available, stream_table, write_batch_partition
+from decklens.streaming.common import (
+    BATCH,
+    committed,
+    latest_per_key,
+    list_dirs,
+    run_available,
+    stream_table,
+    write_batch_partition,
+)
+
+# Micro-batches between two snapshots of the current table.
+SNAPSHOT_EVERY = 50
 
 RECORD_SCHEMA = StructType([*RAW_DECK_FIELDS.fields, StructField("fetchedAt", TimestampType())])
 
@@ -34,33 +49,59 @@ def record_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
     return normalize_records(raw, keep=["fetchedAt"])
 
 
-def read_current(spark: SparkSession, out_dir: str, columns: list[str] | None = None,
-                 up_to_batch: int | None = None) -> DataFrame:
-    """The current canonical decks kept under ``out_dir`` (optionally as of batch ``up_to_batch``)."""
-    columns = columns or CANONICAL_COLUMNS
+def _snapshots(spark: SparkSession, out_dir: str) -> list[int]:
+    """Batch ids of the committed snapshots of the current table, ascending."""
+    prefix = f"{BATCH}="
+    ids = [int(n[len(prefix):]) for n in list_dirs(spark, f"{out_dir}/snapshots") if n.startswith(prefix)]
+    return sorted(i for i in ids if committed(spark, f"{out_dir}/snapshots/{prefix}{i}"))
+
+
+def _current(spark: SparkSession, out_dir: str, columns: list[str], up_to_batch: int | None,
+             below_snapshot: int | None = None) -> DataFrame:
     log = spark.read.parquet(f"{out_dir}/changes")
+    bound = up_to_batch if below_snapshot is None else below_snapshot - 1
+    usable = [i for i in _snapshots(spark, out_dir) if bound is None or i <= bound]
+    if usable:
+        base = usable[-1]
+        snapshot = spark.read.parquet(f"{out_dir}/snapshots/{BATCH}={base}").withColumn(BATCH, F.lit(base).cast("bigint"))
+        log = snapshot.unionByName(log.where(F.col(BATCH) > base).select(*snapshot.columns))
     if up_to_batch is not None:
         log = log.where(F.col(BATCH) <= up_to_batch)
     return latest_per_key(log, "id", ["id", *[c for c in columns if c != "id"]])
 
 
+def read_current(spark: SparkSession, out_dir: str, columns: list[str] | None = None,
+                 up_to_batch: int | None = None) -> DataFrame:
+    """The current canonical decks kept under ``out_dir`` (optionally as of batch ``up_to_batch``)."""
+    return _current(spark, out_dir, columns or CANONICAL_COLUMNS, up_to_batch)
+
+
 def maintain_current(
     spark: SparkSession,
     records: DataFrame,
     out_dir: str,
     checkpoint: str,
     reports: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
     """Run the stream of normalised ``records`` until every landed file is processed.
 
     ``reports`` maps a report name to ``(function of current decks, columns it
     reads)``; each is kept under ``out_dir/<name>``, partitioned by season.
+    A replayed micro-batch rewrites its log partition and snapshot with the
+    same rows; a snapshot is built from strictly older ones only.
     """
     current = latest_versions(records)
 
     def on_batch(emitted: DataFrame, batch_id: int) -> None:
         log_dir = f"{out_dir}/changes"
         write_batch_partition(emitted.select(*CANONICAL_COLUMNS), log_dir, batch_id)
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            (
+                _current(spark, out_dir, CANONICAL_COLUMNS, batch_id, below_snapshot=batch_id)
+                .write.mode("overwrite")
+                .parquet(f"{out_dir}/snapshots/{BATCH}={batch_id}")
+            )
         if not reports:
             return
         # Everything after the write reads the written partition, so the

@@ -92,3 +92,18 @@ def test_restart_continues_without_rereading(spark, landed_dir, tmp_path):
     full = C.read_current(spark, out)
     expected = streams.stream_current_decks(spark, landed_dir)
     assert full.exceptAll(expected).count() == 0 and expected.exceptAll(full).count() == 0
+
+
+def test_snapshots_of_the_current_table_keep_results(spark, landed_dir, odd_untied_dir, tmp_path):
+    from decklens.operators import reports as R
+    from decklens.plans.reports import WIN_RATE_COLUMNS
+    from decklens.streaming.common import committed
+
+    out = str(tmp_path / "current")
+    records = C.record_stream(spark, landed_dir, max_files_per_trigger=1)
+    C.maintain_current(spark, records, out, str(tmp_path / "checkpoint"),
+                       {"win_rate": (R.archetype_win_rate, WIN_RATE_COLUMNS)}, snapshot_every=2)
+    assert committed(spark, f"{out}/snapshots/batch=2")
+    assert_matches_sql(C.read_current(spark, out), odd_untied_dir, "latest_deck_versions")
+    report = C.read_report(spark, out, "win_rate", streams.WIN_RATE_OUTPUT)
+    assert_matches_sql(report, odd_untied_dir, "archetype_win_rate")
