@@ -92,19 +92,23 @@ def card_sets(decks: DataFrame, board: str = "maindeck") -> DataFrame:
 def card_pair_cooccurrence(decks: DataFrame, min_share: float = 0.002, min_decks: int = 2) -> DataFrame:
     """Pairs of maindeck cards played together in at least ``max(ceil(share x decks), min_decks)`` decks.
 
+    Each deck's card set is computed once (the current-version selection over
+    the raw records runs a single time) and written to the shared work folder.
     A pair can only be that frequent if both its cards are, so the frequent
-    cards are found first (one aggregate per card), written to the shared work
-    folder, and their count checked before they are broadcast. Each deck's set
-    is then reduced to frequent cards in place (the decks arrive partitioned by
-    id, so regrouping a deck's cards moves no data), its pairs are formed
-    inside the row, and pair counts are summed with a partial aggregate.
+    cards are found first (one aggregate per card), written too, and their
+    count checked before they are broadcast. Each deck's set is then reduced
+    to frequent cards (a shuffle of the compact frequent ``(deck, card)`` rows
+    only), its pairs are formed inside the row, and pair counts are summed
+    with a partial aggregate. No deck is paired with another.
     """
-    total = decks.select("id").count()
+    spark = decks.sparkSession
+    # Computed once: the count, the frequent cards and the pairs all read these sets.
+    sets = materialize(spark, card_sets(decks), "card-sets")
+    total = sets.count()
     threshold = max(math.ceil(Fraction(str(min_share)) * total), min_decks)
-    sets = card_sets(decks)
     per_deck = sets.select("id", F.explode("cards").alias("card")).where(F.col("card").isNotNull())
     card_decks = per_deck.groupBy("card").agg(F.count(F.lit(1)).alias("decks"))
-    frequent = materialize(decks.sparkSession, card_decks.where(F.col("decks") >= threshold), "frequent-cards")
+    frequent = materialize(spark, card_decks.where(F.col("decks") >= threshold), "frequent-cards")
     if frequent.count() <= MAX_BROADCAST_CARDS:
         frequent = F.broadcast(frequent)
     kept = per_deck.join(frequent.select("card"), "card", "left_semi")
