@@ -151,3 +151,38 @@ def test_staleness_matches_brute_force(spark):
         expected_days[day] = expected_days.get(day, 0) + stale(*r)
     got_days = {r.fetchDate: r.staleRows for r in late_arrivals_by_day(raw).collect()}
     assert got_days == expected_days
+
+
+def test_staleness_on_a_deck_fetched_very_often(spark):
+    import datetime as dt
+    import random
+
+    import duckdb
+    import pandas as pd
+
+    from decklens.operators.quality import deck_version_history, late_arrivals_by_day
+    from decklens.plans.sql import reference_sql
+    from tests.compare import rows_of_duck, rows_of_spark
+
+    # Made-up fetches: deck 1 holds most rows (fetched 40,000 times at distinct
+    # instants over two months, its versions going back and forth, some
+    # without a time); a few other decks are fetched a handful of times.
+    rnd = random.Random(7)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    versions = [1_700_000_000, 1_700_050_000, 1_700_090_000]
+    steps = list(range(40_000))
+    rnd.shuffle(steps)
+    rows = [(1, start + dt.timedelta(seconds=150 * k), None if rnd.random() < 0.05 else rnd.choice(versions))
+            for k in steps]
+    rows += [(i, start + dt.timedelta(seconds=rnd.randrange(10**6)), rnd.choice(versions[::2]))
+             for i in range(2, 12) for _ in range(4)]
+    rows = [(i, f, u, 1_699_000_000, rnd.choice([3, 4])) for i, f, u in rows]
+    columns = ["id", "fetchedAt", "updatedDate", "createdDate", "archetypeId"]
+    raw = spark.createDataFrame(rows, "id bigint, fetchedAt timestamp, updatedDate bigint, createdDate bigint, archetypeId bigint")
+    frame = pd.DataFrame(rows, columns=columns).astype({"updatedDate": "Int64"})
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("deck_records", frame)
+    for name, job in (("late_arrivals_by_day", late_arrivals_by_day), ("deck_version_history", deck_version_history)):
+        df = job(raw)
+        assert rows_of_spark(df) == rows_of_duck(con, reference_sql(name), df.columns), name
