@@ -58,3 +58,35 @@ def test_card_pair_cooccurrence_matches_brute_force(spark):
             for r in card_pair_cooccurrence(df, min_share=share).collect()
         }
         assert got == expected, share
+
+
+def test_card_pair_cooccurrence_with_a_card_in_every_deck(spark):
+    import itertools
+    import math
+    import random
+    from collections import Counter
+
+    from decklens.operators.analytics import card_pair_cooccurrence
+
+    # Made-up decks: 20,000 random lists over 300 cards, each also holding the
+    # same basic land, so one card and its pairs sit in every deck.
+    rnd = random.Random(5)
+    pool = [f"card {i:03d}" for i in range(300)]
+    boards = [[(4, "Island")] + [(rnd.randint(1, 4), rnd.choice(pool)) for _ in range(rnd.randint(0, 12))]
+              for _ in range(20_000)]
+    df = spark.createDataFrame(
+        [(i, b) for i, b in enumerate(boards)], "id bigint, maindeck array<struct<n:int,name:string>>"
+    )
+    sets = [sorted({name for _, name in b}) for b in boards]
+    threshold = max(math.ceil(0.002 * len(boards)), 2)
+    singles = Counter(c for s in sets for c in s)
+    together = Counter(p for s in sets for p in itertools.combinations(s, 2))
+    expected = {
+        (a, b): (t, singles[a], singles[b], t / (singles[a] + singles[b] - t))
+        for (a, b), t in together.items() if t >= threshold
+    }
+    got = {
+        (r.cardA, r.cardB): (r.together, r.decksA, r.decksB, r.jaccard)
+        for r in card_pair_cooccurrence(df).collect()
+    }
+    assert got == expected

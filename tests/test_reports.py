@@ -95,3 +95,28 @@ def test_consensus_board_matches_brute_force(spark):
         result = {r["g"]: [(c["name"], c["n"]) for c in r["cards"]] for r in got}
         expected = {g: v for g, v in _brute_force_consensus([r for r in rows if r[0] != 7], k).items() if v}
         assert result == expected, k
+
+
+def test_consensus_board_with_one_group_holding_most_decks(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from decklens.operators.reports import consensus_board
+
+    # Made-up decks: 20,000 in one group and 50 in another, random lists over
+    # a pool of 120 cards with one to four copies and weights from 0 to 10.
+    rnd = random.Random(11)
+    pool = [f"card {i:03d}" for i in range(120)]
+    rows = []
+    for i in range(20_050):
+        group = "hot" if i < 20_000 else "cold"
+        board = [(rnd.randint(1, 4), rnd.choice(pool)) for _ in range(rnd.randint(0, 10))]
+        rows.append((i, group, rnd.randint(0, 10), board))
+    df = spark.createDataFrame(
+        rows, "id bigint, g string, weight bigint, maindeck array<struct<n:int,name:string>>"
+    ).withColumn("sourceName", F.lit("League"))
+    for k in (15, 60):
+        got = consensus_board(df, "maindeck", k, ["g", "sourceName"]).where("sourceName = 'League'").collect()
+        result = {r["g"]: [(c["name"], c["n"]) for c in r["cards"]] for r in got}
+        assert result == _brute_force_consensus(rows, k), k
