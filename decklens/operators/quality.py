@@ -133,6 +133,54 @@ def late_arrivals_by_day(raw: DataFrame, late_after: int = LATE_AFTER_SECONDS) -
     )
 
 
+def _card_counts(lines: Column) -> Column:
+    """A board as a map from card name to its summed copies (null names left out)."""
+    named = F.filter(lines, lambda e: e["name"].isNotNull())
+    names = F.array_sort(F.array_distinct(F.transform(named, lambda e: e["name"])))
+    copies = F.transform(
+        names,
+        lambda nm: F.aggregate(F.filter(named, lambda e: e["name"] == nm), F.lit(0).cast("bigint"),
+                               lambda acc, e: acc + F.coalesce(e["n"], F.lit(0)).cast("bigint")),
+    )
+    return F.map_from_arrays(names, copies)
+
+
+def deck_version_changes(raw: DataFrame) -> DataFrame:
+    """Per deck and version after its first: maindeck copies added and removed since the version before.
+
+    A version is a distinct non-null ``updatedDate`` of a deck; when several
+    fetched rows carry it, the latest fetched one (then the hash of its list)
+    stands for it. ``added`` and ``removed`` list ``{name, n}`` by name: the
+    copies a card gained or lost. Re-fetches collapse per ``(id, version)``
+    first, so the per-deck window runs over versions, not fetches.
+    """
+    versions = raw.where(F.col("updatedDate").isNotNull()).groupBy("id", "updatedDate").agg(
+        F.max_by("maindeck", F.struct("fetchedAt", F.xxhash64("maindeck"))).alias("_lines")
+    )
+    w = Window.partitionBy("id").orderBy("updatedDate")
+    counted = versions.select("id", "updatedDate", _card_counts(F.col("_lines")).alias("_now"))
+    paired = counted.select(
+        "id", "updatedDate", "_now",
+        F.lag("updatedDate").over(w).alias("previousUpdatedDate"),
+        F.lag("_now").over(w).alias("_before"),
+    ).where(F.col("previousUpdatedDate").isNotNull())
+    names = F.array_sort(F.array_distinct(F.concat(F.map_keys("_now"), F.map_keys("_before"))))
+    delta = F.transform(
+        names,
+        lambda nm: F.struct(
+            nm.alias("name"),
+            (F.coalesce(F.element_at("_now", nm), F.lit(0)) - F.coalesce(F.element_at("_before", nm), F.lit(0))).alias("n"),
+        ),
+    )
+    changes = paired.select("id", "updatedDate", "previousUpdatedDate", delta.alias("_delta"))
+    return changes.select(
+        "id", "updatedDate", "previousUpdatedDate",
+        F.filter("_delta", lambda d: d["n"] > 0).alias("added"),
+        F.transform(F.filter("_delta", lambda d: d["n"] < 0),
+                    lambda d: F.struct(d["name"].alias("name"), (-d["n"]).alias("n"))).alias("removed"),
+    )
+
+
 def person_name_variants(raw: DataFrame, people: DataFrame) -> DataFrame:
     """Per player: distinct handles, distinct folded handles, latest handle and the stored name."""
     rows = raw.where(F.col("personId").isNotNull())

@@ -39,6 +39,11 @@ def deck_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def deck_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per deck and version: the maindeck cards added and removed since its previous version."""
+    return Q.deck_version_changes(read_table(spark, tables_dir, "deck_records", ["id", "updatedDate", "fetchedAt", "maindeck"]))
+
+
 def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch day: rows, late rows and stale re-fetches."""
     return Q.late_arrivals_by_day(

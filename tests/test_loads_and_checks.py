@@ -186,3 +186,54 @@ def test_staleness_on_a_deck_fetched_very_often(spark):
     for name, job in (("late_arrivals_by_day", late_arrivals_by_day), ("deck_version_history", deck_version_history)):
         df = job(raw)
         assert rows_of_spark(df) == rows_of_duck(con, reference_sql(name), df.columns), name
+
+
+def test_deck_version_changes_matches_brute_force(spark):
+    import datetime as dt
+
+    from decklens.operators.quality import deck_version_changes
+
+    def at(hour):
+        return dt.datetime(2024, 6, 1, hour, tzinfo=dt.timezone.utc)
+
+    # Made-up fetches: a version fetched twice with different lists (the later
+    # fetch stands for it), a card on two lines, a card removed, a card whose
+    # count changes, a null version, a null name and a deck with one version.
+    rows = [
+        (1, 10, at(1), [(4, "Bolt"), (2, "Island")]),
+        (1, 10, at(2), [(3, "Bolt"), (2, "Island"), (1, "Bolt")]),
+        (1, 20, at(3), [(2, "Bolt"), (3, "Opt"), (1, None)]),
+        (1, None, at(4), [(9, "Swamp")]),
+        (1, 30, at(5), [(2, "Bolt"), (3, "Opt")]),
+        (2, 5, at(1), [(1, "Opt")]),
+    ]
+    raw = spark.createDataFrame(
+        rows, "id bigint, updatedDate bigint, fetchedAt timestamp, maindeck array<struct<n:int,name:string>>"
+    )
+
+    def counts(lines):
+        out = {}
+        for n, name in lines:
+            if name is not None:
+                out[name] = out.get(name, 0) + n
+        return out
+
+    current = {}
+    for i, u, f, lines in rows:
+        if u is not None and ((i, u) not in current or f > current[(i, u)][0]):
+            current[(i, u)] = (f, counts(lines))
+    expected = set()
+    for i in {k[0] for k in current}:
+        versions = sorted(u for j, u in current if j == i)
+        for before, now in zip(versions, versions[1:]):
+            a, b = current[(i, before)][1], current[(i, now)][1]
+            delta = {c: b.get(c, 0) - a.get(c, 0) for c in sorted(set(a) | set(b))}
+            expected.add((i, now, before, tuple((c, d) for c, d in delta.items() if d > 0),
+                          tuple((c, -d) for c, d in delta.items() if d < 0)))
+    got = {
+        (r.id, r.updatedDate, r.previousUpdatedDate, tuple((e.name, e.n) for e in r.added),
+         tuple((e.name, e.n) for e in r.removed))
+        for r in deck_version_changes(raw).collect()
+    }
+    assert got == expected
+    assert (1, 20, 10, (("Opt", 3),), (("Bolt", 2), ("Island", 2))) in got
