@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,14 +26,16 @@ def build_session(app: str = "decklens", master: str | None = None, shuffle_part
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for state a job writes and reads back (it cuts lineage).
 
-    It lies under the cluster's checkpoint folder (``spark.checkpoint.dir``) or,
-    when none is set, under the SQL warehouse folder; both are shared storage
-    on a cluster. Every call returns a fresh folder, so runs never collide.
+    It lies in the folder that the cluster names in ``spark.checkpoint.dir``, or
+    in the one set with ``setCheckpointDir``, and keeps that folder's scheme.
+    Every executor must see it, so a session that runs on a cluster without
+    either is an error; a local session falls back to its SQL warehouse folder.
+    Every call returns a fresh folder, so runs never collide.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_decklens")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
-
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_decklens"
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
