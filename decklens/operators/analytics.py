@@ -78,11 +78,6 @@ def card_first_seen(decks: DataFrame) -> DataFrame:
     )
 
 
-# Frequent cards are broadcast to every task only up to this many names;
-# beyond it the semi-join shuffles instead.
-MAX_BROADCAST_CARDS = 1_000_000
-
-
 def card_sets(decks: DataFrame, board: str = "maindeck") -> DataFrame:
     """``(id, cards)``: each deck's distinct names of entries with ``n > 0``, computed inside its row."""
     names = F.transform(F.filter(board, lambda e: e["n"] > 0), lambda e: e["name"])
@@ -95,8 +90,8 @@ def card_pair_cooccurrence(decks: DataFrame, min_share: float = 0.002, min_decks
     Each deck's card set is computed once (the current-version selection over
     the raw records runs a single time) and written to the shared work folder.
     A pair can only be that frequent if both its cards are, so the frequent
-    cards are found first (one aggregate per card), written too, and their
-    count checked before they are broadcast. Each deck's set is then reduced
+    cards are found first (one aggregate per card) and written too, so that
+    their measured size decides how they are joined. Each deck's set is then reduced
     to frequent cards (a shuffle of the compact frequent ``(deck, card)`` rows
     only), its pairs are formed inside the row, and pair counts are summed
     with a partial aggregate. No deck is paired with another.
@@ -109,8 +104,6 @@ def card_pair_cooccurrence(decks: DataFrame, min_share: float = 0.002, min_decks
     per_deck = sets.select("id", F.explode("cards").alias("card")).where(F.col("card").isNotNull())
     card_decks = per_deck.groupBy("card").agg(F.count(F.lit(1)).alias("decks"))
     frequent = materialize(spark, card_decks.where(F.col("decks") >= threshold), "frequent-cards")
-    if frequent.count() <= MAX_BROADCAST_CARDS:
-        frequent = F.broadcast(frequent)
     kept = per_deck.join(frequent.select("card"), "card", "left_semi")
     frequent_sets = kept.groupBy("id").agg(F.array_sort(F.collect_list("card")).alias("cards"))
     pairs_of = F.flatten(

@@ -66,7 +66,7 @@ def plan_load(spark: SparkSession, stored: dict[str, DataFrame], batch: DataFram
         new = M.deck_lines(changed, board).drop("pos")
         if number_lines:
             start = (lines.agg(F.max("id")).first()[0] or 0) + 1
-            new = with_surrogate_ids(spark, new, start)
+            new = with_surrogate_ids(new, start)
             tables[table] = kept.select(*lines.columns).unionByName(new.select(*lines.columns))
         else:
             tables[table] = kept.select("deckId", "n", "name").unionByName(new)
@@ -200,7 +200,7 @@ def split_star(spark: SparkSession, decks: DataFrame) -> dict[str, DataFrame]:
     }
     for board, table in (("maindeck", "maindecks"), ("sideboard", "sideboards")):
         lines = M.deck_lines(decks, board).drop("pos")
-        tables[table] = with_surrogate_ids(spark, lines, 1).select("id", "deckId", "n", "name")
+        tables[table] = with_surrogate_ids(lines, 1).select("id", "deckId", "n", "name")
     return tables
 
 

@@ -50,15 +50,6 @@ RAW_DECK_FIELDS = StructType(
 )
 RAW_DECK_COLUMNS = [f.name for f in RAW_DECK_FIELDS.fields]
 
-# A landed page body: {"page": int, "total": int, "objects": [deck, ...]}.
-PAGE_BODY = StructType(
-    [
-        StructField("page", IntegerType()),
-        StructField("total", LongType()),
-        StructField("objects", ArrayType(RAW_DECK_FIELDS)),
-    ]
-)
-
 # The closed domain of deck sources; anything else is normalised to null.
 SOURCES = ("League", "Gatherling")
 # The synthetic source under which reports count every deck.

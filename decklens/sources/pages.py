@@ -1,56 +1,53 @@
 """Landed API pages: JSON envelopes ``{page, total, objects: [deck, ...]}``, one per row.
 
-Bodies are parsed with a fixed schema (inference would vary with the nulls of
-each batch). A body that is not a JSON object holding an ``objects`` array is
-unreadable: it yields no records and is reported by the audit instead of
-silently producing an all-null row.
+Whether a body is readable depends on its JSON alone: it must be one object that
+holds an ``objects`` array. Fields are then converted one by one, so a value of the
+wrong type becomes null and costs neither its record nor the page. An unreadable
+body yields no records and is reported by the audit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from decklens.schema import PAGE_BODY, RAW_DECK_COLUMNS
-
-_CORRUPT = "_corrupt"
-_PARSE_SCHEMA = StructType([*PAGE_BODY.fields, StructField(_CORRUPT, StringType())])
-
-
-def parse_body(body: Column) -> Column:
-    """The parsed envelope; its ``_corrupt`` field is set when the text is not valid JSON."""
-    return F.from_json(body, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+from decklens.schema import RAW_DECK_FIELDS
 
 
 def with_parsed(pages: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_page`` (the parsed envelope) and ``readable``."""
-    parsed = pages.withColumn("_page", parse_body(F.col(body)))
-    readable = F.col(f"_page.{_CORRUPT}").isNull() & F.col("_page.objects").isNotNull()
-    return parsed.withColumn("readable", F.coalesce(readable, F.lit(False)))
+    """Add ``readable`` and, where it holds, ``_total``, ``_number`` and ``_objects`` of the page.
+
+    The body is parsed once, as the only element of an array, so that text after
+    its end makes it invalid.
+    """
+    parsed = pages.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
+    objects = F.when(F.try_variant_get("_json", "$[1]", "variant").isNull(), F.try_variant_get("_json", "$[0].objects", "array<variant>"))
+    parsed = parsed.select(
+        *pages.columns, objects.alias("_objects"), F.try_variant_get("_json", "$[0].page", "int").alias("_number"),
+        F.try_variant_get("_json", "$[0].total", "bigint").alias("_total"))
+    return parsed.withColumn("readable", F.col("_objects").isNotNull())
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
     """One typed raw record per object of every readable page, with the page's id, landing time, number and total."""
-    parsed = with_parsed(pages).where("readable")
-    return parsed.select(
-        "page_id", "fetched_at", F.col("_page.page").alias("page"), F.col("_page.total").alias("total"),
-        F.explode("_page.objects").alias("o"),
-    ).select("page_id", "fetched_at", "page", "total", *[F.col(f"o.{c}").alias(c) for c in RAW_DECK_COLUMNS])
+    fields = [F.try_variant_get("o", f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in RAW_DECK_FIELDS.fields]
+    records = with_parsed(pages).select(
+        "page_id", "fetched_at", F.col("_number").alias("page"), F.col("_total").alias("total"), F.explode("_objects").alias("o"))
+    return records.select("page_id", "fetched_at", "page", "total", *fields)
 
 
 def page_audit(pages: DataFrame) -> DataFrame:
     """Per landed page: readable, objects held, declared total, and the earliest identical page.
 
-    Identical bodies are found by grouping on a SHA-256 digest of the body, so
-    only the 32-byte digest is shuffled, not the body text.
+    Identical bodies are found by grouping on a SHA-256 digest of the body, and the
+    counts are taken before the join, so neither body nor records are shuffled.
     """
-    parsed = with_parsed(pages).withColumn("_digest", F.sha2("body", 256))
-    first = parsed.groupBy("_digest").agg(F.min("page_id").alias("_first"))
-    return parsed.join(first, "_digest").select(
-        "page_id", "fetched_at", "readable",
-        F.when(F.col("readable"), F.size("_page.objects")).alias("objects"),
-        F.when(F.col("readable"), F.col("_page.total")).alias("total"),
+    counted = with_parsed(pages.withColumn("_digest", F.sha2("body", 256))).select(
+        "page_id", "fetched_at", "readable", F.when(F.col("readable"), F.size("_objects")).alias("objects"),
+        F.when(F.col("readable"), F.col("_total")).alias("total"), "_digest")
+    first = pages.groupBy(F.sha2("body", 256).alias("_digest")).agg(F.min("page_id").alias("_first"))
+    return counted.join(first, "_digest", "left").select(
+        "page_id", "fetched_at", "readable", "objects", "total",
         F.when(F.col("_first") < F.col("page_id"), F.col("_first")).alias("duplicateOf"),
     )
 

@@ -18,10 +18,10 @@ def sink_parquet(df: DataFrame, path: str, partition_cols: list[str] | None = No
 
     In ``overwrite`` mode with partition columns, only the partitions present
     in ``df`` are replaced (dynamic partition overwrite); every other partition
-    stays. Rows are first clustered by the partition columns, so each task
-    writes few files instead of one per partition it happens to hold.
+    stays. Rows are first rebalanced by the partition columns: each task writes
+    few files, and adaptive execution splits a large partition among tasks.
     """
-    writer_df = df.repartition(*partition_cols) if partition_cols else df
+    writer_df = df.hint("rebalance", *partition_cols) if partition_cols else df
     writer = writer_df.write.mode(mode).option("compression", "snappy")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols).option("partitionOverwriteMode", "dynamic")
@@ -40,7 +40,7 @@ def sink_parquet_partitioned_counted(df: DataFrame, path: str, partition_cols: l
     obs = Observation(f"rows_{abs(hash(path))}")
     (
         df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .repartition(*partition_cols)
+        .hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
@@ -128,22 +128,6 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def with_surrogate_ids(spark: SparkSession, df: DataFrame, start: int, column: str = "id") -> DataFrame:
-    """Number the rows of ``df`` consecutively from ``start``.
-
-    The rows are materialized first, then each partition's row count gives its
-    offset; a row's id is its partition offset plus its position in the
-    partition. Only one small row per partition reaches the driver.
-    """
-    fixed = materialize(spark, df, "surrogate-ids")
-    tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-    counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
-    offsets, running = [], start
-    for pid, n in counts:
-        offsets.extend([F.lit(pid), F.lit(running)])
-        running += n
-    if not offsets:
-        return fixed.withColumn(column, F.lit(None).cast("bigint"))
-    offset = F.create_map(*offsets)[F.col("_pid")]
-    position = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return tagged.withColumn(column, (offset + position).cast("bigint")).drop("_pid", "_mono")
+def with_surrogate_ids(df: DataFrame, start: int, column: str = "id") -> DataFrame:
+    """Number the rows of ``df`` uniquely from ``start`` on, with gaps between its partitions."""
+    return df.withColumn(column, F.monotonically_increasing_id() + F.lit(start))

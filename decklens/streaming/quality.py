@@ -119,8 +119,8 @@ def page_audit_stream(pages: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Audit each arriving page; the body digests kept in the log are the state for repeats."""
     audited = with_parsed(pages).select(
         "page_id", "fetched_at", "readable",
-        F.when(F.col("readable"), F.size("_page.objects")).alias("objects"),
-        F.when(F.col("readable"), F.col("_page.total")).alias("total"),
+        F.when(F.col("readable"), F.size("_objects")).alias("objects"),
+        F.when(F.col("readable"), F.col("_total")).alias("total"),
         F.sha2("body", 256).alias("digest"),
     )
     run_available(

@@ -26,6 +26,43 @@ def test_matches_reference_sql(spark, request, name, where):
     assert_matches_sql(JOBS[name](spark, tables_dir), tables_dir, name)
 
 
+def test_pages_are_parsed_field_by_field(spark):
+    from decklens.sources import pages as P
+
+    # Made-up bodies: mistyped fields, odd elements, and text that is no single JSON object.
+    bodies = [
+        '{"page": 3, "total": 9, "objects": [{"id": 5, "wins": "3", "losses": 3.0, "draws": "x", "name": " Æ ",'
+        ' "maindeck": [{"n": "a", "name": "b"}, {"n": 2, "name": "c"}]}, {"id": 6}]}',
+        '{"objects": []} trailing', '{"objects": [{"id": 1}]}, {"objects": []}', '{"objects": 3}', '{"objects": [{"id": 1}', "", None,
+        '{"total": "many", "objects": [7, null]}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string").selectExpr(
+        "page_id", "timestamp'2024-01-01' as fetched_at", "1L as season_id", "0 as page", "body")
+    scanned = P.scan_pages(rows).orderBy("page_id", F.col("id").asc_nulls_last()).collect()
+    assert [(r.page_id, r.id) for r in scanned] == [(0, 5), (0, 6), (7, None), (7, None)]
+    first = scanned[0]
+    assert (first.page, first.total, first.wins, first.losses, first.draws, first.name) == (3, 9, 3, 3, None, " Æ ")
+    assert [tuple(line) for line in first.maindeck] == [(None, "b"), (2, "c")]
+    audit = {r.page_id: (r.readable, r.objects, r.total) for r in P.page_audit(rows).collect()}
+    assert audit == {0: (True, 2, 9), 7: (True, 2, None)} | {i: (False, None, None) for i in range(1, 7)}
+    assert sorted(r.page_id for r in P.unreadable_pages(rows).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark):
+    import os
+
+    from decklens.sources.sinks import sink_parquet
+
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        path = work_dir(spark, "split-test")
+        sink_parquet(spark.range(400_000).selectExpr("1 as k", "uuid() as v"), path, ["k"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert sum(f.endswith(".parquet") for f in os.listdir(os.path.join(path.removeprefix("file:"), "k=1"))) > 1
+
+
 def test_parquet_export_round_trip(spark, small_dir):
     assert_matches_sql(exports.export_decks_parquet(spark, small_dir), small_dir, "export_decks_parquet")
 
