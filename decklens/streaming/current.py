@@ -12,8 +12,10 @@ and only the log partitions after it, not the whole log.
 
 A report kept up to date is recomputed, after each micro-batch, for the
 seasons the batch touched: the seasons of the new versions and of the
-versions they replaced. Those season partitions of the report are replaced,
-so a deck that moves is removed from its old group and counted in its new one.
+versions they replaced. Each micro-batch keeps its recomputed rows in a folder of
+its own with the list of those seasons, and a season's report is that of the last
+micro-batch that touched it. A season that has lost its last deck thus has no
+rows, and a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -87,7 +89,7 @@ def maintain_current(
     """Run the stream of normalised ``records`` until every landed file is processed.
 
     ``reports`` maps a report name to ``(function of current decks, columns it
-    reads)``; each is kept under ``out_dir/<name>``, partitioned by season.
+    reads)``; each is kept under ``out_dir/<name>``, by micro-batch.
     A replayed micro-batch rewrites its log partition and snapshot with the
     same rows; a snapshot is built from strictly older ones only.
     """
@@ -111,18 +113,12 @@ def maintain_current(
         touched = changed.select("seasonId")
         if before is not None:
             touched = touched.unionByName(before.join(changed.select("id"), "id", "left_semi").select("seasonId"))
-        seasons = [r[0] for r in touched.distinct().collect()]
-        if not seasons:
-            return
+        touched.distinct().write.mode("overwrite").parquet(f"{out_dir}/seasons/{BATCH}={batch_id}")
+        seasons = spark.read.parquet(f"{out_dir}/seasons/{BATCH}={batch_id}")
         for name, (report, columns) in reports.items():
-            decks = read_current(spark, out_dir, columns, batch_id).where(F.col("seasonId").isin(seasons))
-            (
-                report(decks)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("seasonId")
-                .parquet(f"{out_dir}/{name}")
-            )
+            decks = read_current(spark, out_dir, columns, batch_id)
+            decks = decks.join(seasons.withColumnRenamed("seasonId", "_season"), F.col("seasonId").eqNullSafe(F.col("_season")), "left_semi")
+            report(decks).write.mode("overwrite").parquet(f"{out_dir}/{name}/{BATCH}={batch_id}")
 
     run_available(
         lambda: current.writeStream.outputMode("update")
@@ -135,7 +131,10 @@ def maintain_current(
 
 def read_report(spark: SparkSession, out_dir: str, name: str, columns: list[str]) -> DataFrame:
     """A report kept by :func:`maintain_current`, in its own column order."""
-    return spark.read.parquet(f"{out_dir}/{name}").select(*columns)
+    last = spark.read.parquet(f"{out_dir}/seasons").groupBy(F.col("seasonId").alias("_season")).agg(F.max(BATCH).alias("_last"))
+    rows = spark.read.parquet(f"{out_dir}/{name}")
+    valid = F.col("seasonId").eqNullSafe(F.col("_season")) & (F.col(BATCH) == F.col("_last"))
+    return rows.join(last, valid, "left_semi").select(*columns)
 
 
 __all__ = ["RECORD_SCHEMA", "maintain_current", "read_current", "read_report", "record_stream"]

@@ -107,3 +107,26 @@ def test_snapshots_of_the_current_table_keep_results(spark, landed_dir, odd_unti
     assert_matches_sql(C.read_current(spark, out), odd_untied_dir, "latest_deck_versions")
     report = C.read_report(spark, out, "win_rate", streams.WIN_RATE_OUTPUT)
     assert_matches_sql(report, odd_untied_dir, "archetype_win_rate")
+
+
+def test_a_season_that_loses_its_last_deck_leaves_the_report(spark, tmp_path):
+    """One deck moves from season 1 to 2, and the only one of season 3 drops to two matches."""
+    from decklens.operators import reports as R
+    from decklens.plans.reports import WIN_RATE_COLUMNS
+
+    # Made-up records.
+    def record(deck, season, wins, updated):
+        return {"id": deck, "personId": deck, "seasonId": season, "sourceName": "League", "archetypeId": 7, "archetypeName": "x",
+                "createdDate": 1, "updatedDate": updated, "wins": wins, "losses": 1, "draws": 0}
+
+    folder = str(tmp_path / "tables" / "deck_records.parquet")
+    versions = [[record(1, 1, 4, 10), record(2, 2, 4, 10), record(3, 3, 4, 10)], [record(1, 2, 4, 20), record(3, 3, 1, 20)]]
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for rows in versions:
+        spark.createDataFrame(rows, C.RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        records = C.record_stream(spark, str(tmp_path / "tables"))
+        C.maintain_current(spark, records, out, checkpoint, {"win_rate": (R.archetype_win_rate, WIN_RATE_COLUMNS)})
+    report = C.read_report(spark, out, "win_rate", streams.WIN_RATE_OUTPUT)
+    expected = R.archetype_win_rate(C.read_current(spark, out, WIN_RATE_COLUMNS)).select(*streams.WIN_RATE_OUTPUT)
+    assert sorted(report.collect()) == sorted(expected.collect())
+    assert {r.seasonId for r in report.collect()} == {2} and dict(report.dtypes)["seasonId"] == "bigint"
