@@ -158,7 +158,7 @@ def load_record_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, out, "decks")
 
 
-def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_daily_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decks table after loading each UTC fetch day's records as its own load, in day order.
 
     A day's load replaces a stored deck only with a strictly newer time (or

@@ -15,7 +15,7 @@ JOBS = {
     "insert_new_archetypes": loads.insert_new_archetypes,
     "replace_board_lines": loads.replace_board_lines,
     "load_record_batch": loads.load_record_batch,
-    "replay_daily_loads": loads.replay_daily_loads,
+    "load_daily_backlog": loads.load_daily_backlog,
     "reconcile_load_counts": loads.reconcile_load_counts,
     "rebuild_canonical_decks": loads.rebuild_canonical_decks,
     "backfill_star_tables": loads.backfill_star_tables,
@@ -237,3 +237,20 @@ def test_deck_version_changes_matches_brute_force(spark):
     }
     assert got == expected
     assert (1, 20, 10, (("Opt", 3),), (("Bolt", 2), ("Island", 2))) in got
+
+
+def test_line_ids_stay_unique_over_two_loads(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from decklens.plans.canonical import canonical_decks
+    from decklens.session import work_dir
+    from decklens.sources.tables import read_table
+
+    batch = canonical_decks(spark, small_dir)
+    first, second = work_dir(spark, "ids-first"), work_dir(spark, "ids-second")
+    loads.run_load(spark, small_dir, batch, first)
+    changed = batch.withColumn("updatedDatetime", F.expr("updatedDatetime + interval 1 day")).where("id % 2 = 0")
+    loads.run_load(spark, first, changed, second)
+    for table in ("maindecks", "sideboards"):
+        ids = read_table(spark, second, table).select("id")
+        assert ids.count() == ids.distinct().count() > 0
