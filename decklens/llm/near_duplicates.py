@@ -41,7 +41,7 @@ THRESHOLD = 85
 #: How far below the threshold an estimate may lie and still be confirmed on the sets: five standard deviations.
 MARGIN = 0.15
 #: Classes of one band that all its other classes are compared with in one round.
-PIVOTS = 8
+PIVOTS = 16
 
 _N = BANDS * BAND_ROWS
 _SEEDS = np.random.default_rng(85).integers(0, 2**32, (2, _N), dtype=np.uint32)
