@@ -17,7 +17,9 @@ the smallest of its band; the links join most of a group of near copies. Then
 every class meets the first ``PIVOTS`` classes of its band that are in another
 component, then the next ``PIVOTS``, for as long as that finds links. Smaller
 bands are thus compared completely, classes that are joined already are never
-compared again, and the work stays in proportion to the corpus.
+compared again, and the work stays in proportion to the corpus. Two classes share
+several bands as a rule, so each class first gathers whom it meets in all of its
+bands and keeps every one of them once.
 """
 
 from __future__ import annotations
@@ -38,13 +40,14 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 6
 #: Similarity in percent from which two documents are linked.
 THRESHOLD = 85
+#: Minima that the packed signature keeps bits of; the bands are made of the first ones.
+SIGNATURE_MINIMA = 512
 #: How far below the threshold an estimate may lie and still be confirmed on the sets: five standard deviations.
-MARGIN = 0.15
+MARGIN = 0.095
 #: Classes of one band that all its other classes are compared with in one round.
 PIVOTS = 16
 
-_N = BANDS * BAND_ROWS
-_SEEDS = np.random.default_rng(85).integers(0, 2**32, (2, _N), dtype=np.uint32)
+_SEEDS = np.random.default_rng(85).integers(0, 2**32, (2, SIGNATURE_MINIMA), dtype=np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1][:, None]
 _BAND_TAGS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
@@ -52,9 +55,9 @@ _BAND_TAGS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 def _minima(shingles: np.ndarray) -> np.ndarray:
     """The least value of each hash function over a non-empty set."""
     codes = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(_N, 2**32 - 1, np.uint32)
-    for at in range(0, len(codes), 1024):
-        hashed = np.multiply.outer(_FACTORS, codes[at : at + 1024])
+    least = np.full(SIGNATURE_MINIMA, 2**32 - 1, np.uint32)
+    for at in range(0, len(codes), 512):
+        hashed = np.multiply.outer(_FACTORS, codes[at : at + 512])
         hashed += _SHIFTS
         np.minimum(least, hashed.min(axis=1), out=least)
     return least
@@ -85,7 +88,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             minima = _minima(shingles)
             keys = _BAND_TAGS.copy()
-            for column in minima.reshape(BANDS, BAND_ROWS).T:
+            for column in minima[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).T:
                 keys = mix(keys + column)
             sets.append(int(mix(np.array([shingles.sum(dtype=np.uint64)])).view(np.int64)[0]))
             bands.append(keys.view(np.int64))
@@ -104,16 +107,16 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity from two packed signatures: equal positions, less those that agree by chance."""
-    half = _N // 64
+    half = SIGNATURE_MINIMA // 64
     differ = sum((F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + half].bitwiseXOR(b[i + half]))) for i in range(half)), F.lit(0))
-    equal = 1 - differ / _N
+    equal = 1 - differ / SIGNATURE_MINIMA
     return (equal - 0.25) / 0.75
 
 
-def _near_enough(x: str, y: str) -> Column:
-    """Set sizes and signatures allow two classes to be linked."""
-    small, large = F.least(f"{x}.n_shingles", f"{y}.n_shingles"), F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
-    estimate = estimated_similarity(F.col(f"{x}.bits"), F.col(f"{y}.bits"))
+def _near_enough(x: Column, y: Column) -> Column:
+    """Set sizes and signatures allow two classes, given as structs, to be linked."""
+    small, large = F.least(x["n_shingles"], y["n_shingles"]), F.greatest(x["n_shingles"], y["n_shingles"])
+    estimate = estimated_similarity(x["bits"], y["bits"])
     return (100 * small >= THRESHOLD * large) & (estimate >= THRESHOLD / 100 - MARGIN)
 
 
@@ -157,8 +160,9 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     shared = broadcast_if_small(materialize(spark, shared.select("band", F.col("least.set_id").alias("least")), "shared-bands"))
     banded = materialize(spark, banded.drop("n_shingles").join(shared, "band"), "banded-classes")
     stars = banded.where("set_id <> least").select(F.col("least").alias("a"), F.col("set_id").alias("b")).distinct()
-    x, y = narrow.alias("x"), narrow.alias("y")
-    stars = stars.join(y, F.col("b") == F.col("y.set_id")).join(x, (F.col("a") == F.col("x.set_id")) & _near_enough("x", "y"))
+    about = F.struct("n_shingles", "bits")
+    x, y = narrow.select(F.col("set_id").alias("a"), about.alias("x")), narrow.select(F.col("set_id").alias("b"), about.alias("y"))
+    stars = stars.join(y, "b").join(x, "a").where(_near_enough(F.col("x"), F.col("y")))
     links = _confirmed(spark, documents, narrow, stars.select("a", "b"))
 
     first = 0
@@ -168,12 +172,13 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
             "band", "n_shingles", "bits", "set_id", F.coalesce("component", "set_id").alias("component"))
         placed = materialize(spark, placed, "placed-classes")
         order = Window.partitionBy("band").orderBy("n_shingles", "set_id")
-        pivots = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= first + PIVOTS)
-        x, y = pivots.where(F.col("place") > first).alias("x"), placed.alias("y")
-        apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-        met = y.join(x, apart & _near_enough("x", "y"))
-        more = _confirmed(spark, documents, narrow, met.select(
-            F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
+        pivots = placed.withColumn("place", F.row_number().over(order)).where(F.col("place").between(first + 1, first + PIVOTS))
+        pivots = pivots.groupBy("band").agg(F.collect_list(F.struct("set_id", "component", "n_shingles", "bits")).alias("pivots"))
+        apart = F.filter("pivots", lambda x: (x["component"] != F.col("component")) & _near_enough(x, about))
+        met = placed.join(pivots, "band").select("set_id", apart["set_id"].alias("others"))
+        met = met.groupBy("set_id").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+        met = met.select("set_id", F.explode("others").alias("other"))
+        more = _confirmed(spark, documents, narrow, met.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")))
         if more.isEmpty():
             break
         links, first = links.union(more), first + PIVOTS
