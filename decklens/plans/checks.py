@@ -11,6 +11,7 @@ from decklens.functions import ntz_literal, to_epoch_seconds
 from decklens.operators import maintain as M
 from decklens.operators import quality as Q
 from decklens.plans.canonical import canonical_decks, raw_records
+from decklens.sources.sinks import materialize
 from decklens.sources.tables import read_table
 
 # High-water mark of a season that has no stored deck yet.
@@ -18,8 +19,12 @@ DEFAULT_SINCE = _dt.datetime(2016, 1, 1)
 
 
 def validate_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw record failing a check of the canonical schema, with the check and the value."""
-    return Q.validate_records(raw_records(spark, tables_dir))
+    """Every raw record failing a check of the canonical schema, with the check and the value.
+
+    The rows are written to a quarantine folder in the shared work folder, beside
+    what the load jobs write there, and read back from it.
+    """
+    return materialize(spark, Q.validate_records(raw_records(spark, tables_dir)), "quarantine")
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -254,3 +254,9 @@ def test_line_ids_stay_unique_over_two_loads(spark, small_dir):
     for table in ("maindecks", "sideboards"):
         ids = read_table(spark, second, table).select("id")
         assert ids.count() == ids.distinct().count() > 0
+
+
+def test_invalid_records_are_written_to_quarantine(spark, small_dir):
+    found = checks.validate_raw_records(spark, small_dir)
+    assert found.count() > 0
+    assert all("/quarantine-" in path for path in found.inputFiles())
