@@ -3,10 +3,16 @@
 A document fails outright when it has hardly any words or mostly repeats itself.
 Beyond that, each rule rejects documents whose measure exceeds a cutoff, and the
 cutoffs are chosen from fixed lists with labelled documents: for each stratum
-(language), rule and cutoff, an exact binomial test asks whether the share of good
-documents above it is less than ``RISK``. The lowest certified cutoff is used, and
-a rule without one rejects nothing there. The tests together err with a
-probability of at most ``ERROR``, which is divided by their number.
+(language) and rule, exact binomial tests ask from the loosest cutoff to the
+strictest whether the share of good documents above it is less than ``RISK``, up to
+the first that fails. The last certified cutoff is used. As each sequence ends at its
+first failure, ``ERROR`` is divided by the number of sequences only, and the
+probability that any certified cutoff is wrong is at most ``ERROR``.
+
+A stratum with too few good documents for that uses cutoffs certified on all strata
+together, as far as its own good documents speak for them: no more than ``RISK`` of
+them lie above, and a share of ``STRATUM_RISK`` can be ruled out. Where that fails
+too, as in a language without labels, the rule rejects nothing.
 
 Everything is DataFrame expressions.
 """
@@ -27,6 +33,8 @@ LEAST_WORDS, MOST_REPEATED = 10, 20
 WINDOW = 5
 #: Greatest share of a stratum's good documents that one rule may reject, and the probability that any rule rejects more.
 RISK, ERROR = 0.002, 0.05
+#: Share of a stratum's good documents that must be ruled out before it uses a cutoff certified on all strata together.
+STRATUM_RISK = 0.02
 
 #: What each rule measures (more is worse), and the cutoffs it may get.
 RULES: dict[str, tuple[Callable[[], Column], list[float]]] = {
@@ -103,14 +111,20 @@ def certified_cutoffs(good: DataFrame, strata: Column) -> DataFrame:
 
     level = [F.struct(F.lit(rule).alias("rule"), passed(measure(), cutoffs).alias("level")) for rule, (measure, cutoffs) in RULES.items()]
     counts = good.select(strata.alias("stratum"), F.explode(F.array(*level)).alias("x")).groupBy("stratum", "x.rule", "x.level").agg(F.count("*").alias("n"))
+    counts = counts.withColumn("pooled", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn("stratum", F.when(~F.col("pooled"), F.col("stratum")))
     grid = F.create_map(*(F.lit(x) for rule, (_, cutoffs) in RULES.items() for x in (rule, cutoffs)))
-    sums = counts.groupBy("stratum", "rule").agg(F.sum("n").alias("n"), F.collect_list(F.struct("level", "n")).alias("levels"))
-    tried = sums.select("stratum", "rule", "n", "levels", F.posexplode(grid[F.col("rule")]).alias("place", "cutoff"))
-    rejected = F.aggregate(F.filter("levels", lambda x: x["level"] > F.col("place")), F.lit(0).cast("long"), lambda a, x: a + x["n"])
-    tests = F.count("*").over(Window.partitionBy(F.lit(0)))
-    tried = tried.withColumn("chance", binomial_tail(rejected, F.col("n"), RISK)).withColumn("tests", tests)
-    safe = tried.where(F.col("chance") <= ERROR / F.col("tests"))
-    return safe.groupBy("stratum").agg(*(F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_cutoff") for rule in RULES))
+    sums = counts.groupBy("pooled", "stratum", "rule").agg(F.sum("n").alias("n"), F.collect_list(F.struct("level", "n")).alias("levels"))
+    sums = sums.withColumn("sequences", F.count("*").over(Window.partitionBy(F.lit(0))))
+    tried = sums.select("pooled", "stratum", "rule", "n", "levels", "sequences", F.posexplode(grid[F.col("rule")]).alias("place", "cutoff"))
+    tried = tried.withColumn("rejected", F.aggregate(
+        F.filter("levels", lambda x: x["level"] > F.col("place")), F.lit(0).cast("long"), lambda a, x: a + x["n"]))
+    # A stricter cutoff never rejects fewer, so the certified ones are those before the first failure.
+    tried = tried.withColumn("certified", binomial_tail(F.col("rejected"), F.col("n"), RISK) <= ERROR / F.col("sequences"))
+    everywhere = F.min(F.when(F.col("pooled") & F.col("certified"), F.col("cutoff"))).over(Window.partitionBy("rule"))
+    borne_out = (F.col("rejected") <= RISK * F.col("n")) & (binomial_tail(F.col("rejected"), F.col("n"), STRATUM_RISK) <= ERROR)
+    tried = tried.withColumn("shared", (F.col("cutoff") >= everywhere) & borne_out).where("not pooled and (certified or shared)")
+    least = lambda rule, kind: F.min(F.when((F.col("rule") == rule) & F.col(kind), F.col("cutoff")))
+    return tried.groupBy("stratum").agg(*(F.coalesce(least(rule, "certified"), least(rule, "shared")).alias(f"{rule}_cutoff") for rule in RULES))
 
 
 def judge_quality(spark: SparkSession, documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
