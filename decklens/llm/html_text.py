@@ -40,11 +40,27 @@ _SCOPE = frozenset({"table", "td", "th"})
 #: Cells wider than this are not waited for by the columns after them.
 WIDEST = 40
 
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_GAP = r"[ \t\n\r\f]"
+#: An attribute's name and its value in double quotes, in single quotes or without; a quote opens a value right after = only.
+_ATTRIBUTE = (
+    rf"([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:{_GAP}*+=(?:{_GAP}*+(?:\"([^\"]*+)\"|'([^']*+)'|([^ \t\n\r\f>\"'][^ \t\n\r\f>]*+)|(?=>|\Z)))|(?!{_GAP}*+=))")
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^ \t\n\r\f/>]*+)((?:[ \t\n\r\f/]++|" + re.sub(r"\((?=[\[\\])", "(?:", _ATTRIBUTE) + r")*+)>")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_UNSHOWN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag's attributes keep its element from being shown; of attributes with one name the first counts."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTES.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    return "hidden" in values or bool(_UNSHOWN.search(unescape(values.get("style", ""))))
+
+
 class _Flow:
     """Lines of text; ``gap`` is the number of line ends due before the next text."""
 
@@ -121,7 +137,7 @@ class _Page:
             self._end_open(*_PARAGRAPH_ENDS)
         if tag in ENDS:
             self._end_open(*ENDS[tag])
-        hides = tag in UNSEEN or bool(attributes and _HIDDEN.search(attributes))
+        hides = tag in UNSEEN or _hides(attributes)
         if tag in VOID:
             if not (self.unseen or hides) and tag in ("br", "hr"):
                 flow = self.flows[-1]

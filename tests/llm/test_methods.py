@@ -127,6 +127,9 @@ def test_automata_tell_formats_apart():
     ("<table><tr><th>Name<th>N<tr><td>kiwi pie<td>1</table>", "Name      N\nkiwi pie  1"), ("<table><td>1<td>2", "1  2"),
     ("<div hidden>no<p>no</div>yes<span style='display: none'>no</span><script>if (a<b) '</p>'</script>", "yes"),
     ("<pre>a\n  b</pre>c", "a\n  b\n\nc"), ("cut <b", "cut"), ("<!-- a --> b <!-- c", "b"), ("<b>" * 5000 + "deep", "deep"),
+    ("<a title=it's>one</a> two <a title=it's>three</a>", "one two three"), ('<a href="x"">link</a> text', "link text"),
+    ('<p title="the hidden garden">shown</p><p data-x="display:none">too</p>', "shown\n\ntoo"), ("<a href=>b</a> c", "b c"),
+    ('<b title="a > b" HIDDEN>no</b><b style = "color:red;visibility:hidden">no</b><b class=hidden/>yes<b hidden=>no</b>', "yes"), ('a<b title="cut>b', "a"),
     ("<title>t</title><nav>menu</nav>main<footer>foot</footer>", "menu\nmain\nfoot"),
 ])
 def test_visible_text(html, text):
