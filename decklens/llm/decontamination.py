@@ -2,12 +2,14 @@
 
 Words that a question can be re-parameterised with become typed placeholders: a
 word with a digit is a number, a capitalised word inside a sentence a name, and a
-word of ``UNITS`` a unit. Every run of ``WINDOW`` words of this template is hashed
+word of ``UNITS`` a unit; a run of placeholders of one type is one placeholder, so
+names of one and of two words are alike. Every run of ``WINDOW`` words of this template is hashed
 and joined with the runs of all benchmark items, so a copy with other numbers,
 names or units still meets its original. Matches of one copy lie on one diagonal
-(the same distance between the places in text and item). A copy counts if it
-covers enough of the item and its slots are consistent: whatever stands for one
-word of the item is the same everywhere in the copy.
+(the same distance between the places in text and item), or on neighbouring ones
+where words were inserted or left out. A copy counts if it covers enough of the item
+and its slots are consistent: whatever stands for one word of the item is the same
+everywhere in the copy.
 
 The windows of the corpus are not shuffled: a bit table of fixed size, set by the
 benchmark's windows, first drops those that cannot match.
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decklens.llm.tables import broadcast_if_small
@@ -31,6 +33,8 @@ WINDOW = 8
 LITERALS = 4
 #: Share of an item's distinct windows that a copy must cover, in percent.
 COVERED = 50
+#: How far the diagonals of one copy may lie apart from its main one, in words.
+SHIFT = 8
 #: Bits of the table that windows of the corpus are first looked up in.
 TABLE_BITS = 24
 
@@ -75,8 +79,18 @@ def _template_windows(data: np.ndarray, offsets: np.ndarray):
     name = _UPPER[data[begins]] & ~opens & ~number
     unit = _UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, words), len(UNITS) - 1)] == words
     template = np.where(number, _PLACEHOLDERS[0], np.where(name, _PLACEHOLDERS[1], np.where(unit, _PLACEHOLDERS[2], words)))
+    slot = number | name | unit
+    first = np.ones(len(starts), bool)  # of a run of equal placeholders, or a word of its own
+    first[1:] = ~slot[1:] | (template[1:] != template[:-1]) | (row[1:] != row[:-1])
+    begin = np.flatnonzero(first)
+    inside = np.arange(len(starts)) - begin[np.cumsum(first) - 1]
+    words = np.add.reduceat(words * (2 * inside + 1).astype(np.uint64), begin)
+    template, slot, row = template[begin], slot[begin], row[begin]
+    rows = np.searchsorted(begin, rows)
+    if len(words) < WINDOW:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, WINDOW), np.uint64)
     hashes = windows(template, WINDOW)
-    slots = np.append(0, np.cumsum(number | name | unit))
+    slots = np.append(0, np.cumsum(slot))
     n = len(hashes)
     good = (row[:n] == row[WINDOW - 1 :]) & (slots[WINDOW:] - slots[:n] <= WINDOW - LITERALS)
     at = np.flatnonzero(good)
@@ -126,12 +140,23 @@ def find_contamination(spark: SparkSession, documents: DataFrame, benchmark: Dat
     met = found.join(broadcast_if_small(items), "window")
     slots = F.arrays_zip(F.col("item_words").alias("old"), F.col("words").alias("new"))
     copies = met.groupBy("id", "text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("diagonal")).agg(
-        F.countDistinct("item_place").alias("n"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-    copies = copies.join(sizes, "item_id")
+        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+    consistent = lambda slots: F.size(slots) == F.size(F.array_distinct(slots["old"]))
+    near = Window.partitionBy("id", "text_hash", "item_id").orderBy("diagonal").rangeBetween(-SHIFT, SHIFT)
+    part = F.struct((-F.size("places")).alias("order"), "diagonal", "places", "slots")
+    copies = copies.where(consistent(F.col("slots"))).withColumn("parts", F.array_sort(F.collect_list(part).over(near)))
+
+    def joined(copy: Column, part: Column) -> Column:
+        """The copy with one more diagonal, unless that contradicts its slots."""
+        slots = F.array_union(copy["slots"], part["slots"])
+        both = F.struct(F.array_union(copy["places"], part["places"]).alias("places"), slots.alias("slots"))
+        return F.when(consistent(slots), both).otherwise(copy)
+
+    copies = copies.withColumn("copy", F.aggregate("parts", F.struct("places", "slots"), joined))
+    copies = copies.select("id", "text_hash", "item_id", F.size("copy.places").alias("n"), F.col("copy.slots").alias("slots")).join(sizes, "item_id")
     copies = copies.withColumn("covered", 100 * F.col("n") / F.col("windows"))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.old")))
     changed = F.size(F.filter("slots", lambda s: s["old"] != s["new"]))
-    return copies.where((F.col("covered") >= COVERED) & consistent).groupBy(
+    return copies.where(F.col("covered") >= COVERED).groupBy(
         F.col("id").alias("doc_id"), "text_hash", "item_id").agg(
         F.max("covered").alias("covered"), F.min(changed).alias("changed"))
 

@@ -101,6 +101,17 @@ def test_reparameterised_questions_are_found(spark):
     assert decontamination.drop_contaminated(spark, docs, items.limit(0)).count() == 7
 
 
+def test_copies_with_inserted_words_and_longer_names_are_found(spark):
+    # Made-up questions.
+    item = ("A baker in the old town sells bread to Tom every morning and keeps the coins in a jar until "
+            "the jar weighs 5kg and then he walks with Tom over the bridge to the bank")
+    texts = [item.replace("Tom", "Mary Ann"), item.replace("5kg", "5 kg"), item.replace("coins in", "coins safely in"),
+             item.replace("Tom over", "Ben over")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_contamination(spark, docs, items).collect()) == [0, 1, 2]
+
+
 def test_planted_benchmark_items_are_found(spark, medium_dir):
     docs, items = (read_table(spark, medium_dir, t) for t in ("documents", "benchmark"))
     texts = docs.select("doc_id", "text").collect()
