@@ -173,5 +173,10 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The documents written in some language, with their columns unchanged; texts without a letter go."""
+    """The documents written in some language, with their columns unchanged; texts without a letter go.
+
+    Where nothing was learned, every text with a letter stays.
+    """
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(spark, documents, model).where(F.col("lang_pred") != UNDETERMINED).drop("lang_pred", "score")

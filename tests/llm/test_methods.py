@@ -57,6 +57,11 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     assert language.identify_languages(spark, odd, language.fit_languages(spark, odd.withColumn("lang", F.lit(None)))).count() == 5
 
 
+def test_texts_with_letters_stay_where_no_language_was_learned(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "123 --- ²"), (4, "é"), (5, "the and of")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in language.keep_identified(spark, docs, None).collect()) == [4, 5]
+
+
 def test_context_tree_probabilities_add_up():
     import numpy as np
 
