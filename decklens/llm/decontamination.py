@@ -9,7 +9,12 @@ names or units still meets its original. Matches of one copy lie on one diagonal
 (the same distance between the places in text and item), or on neighbouring ones
 where words were inserted or left out. A copy counts if it covers enough of the item
 and its slots are consistent: whatever stands for one word of the item is the same
-everywhere in the copy.
+everywhere in the copy. The item's first and last word are free of that, as in a text
+they may run on into what stands beside the copy.
+
+An item with at most one such run, because it is short or mostly numbers and names,
+is also looked for word by word as a whole. If it is short only because runs of
+placeholders count as one, its whole template is looked for too.
 
 The windows of the corpus are not shuffled: a bit table of fixed size, set by the
 benchmark's windows, first drops those that cannot match.
@@ -57,14 +62,34 @@ _unit_bytes = np.frombuffer("".join(UNITS).encode(), np.uint8)
 _unit_ends = np.cumsum([len(u) for u in UNITS])
 _UNIT_HASHES = np.sort(hash_spans(_unit_bytes, np.append(0, _unit_ends[:-1]), _unit_ends, FOLDED))
 
-_MATCHES = "id long, text_hash long, place int, window long, words array<long>"
+_MATCHES = "id long, text_hash long, place int, window long, words array<long>, run int"
+
+
+def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` consecutive values, put together from runs of 1, 2, 4 and so on."""
+    if len(values) < size:
+        return np.zeros(0, np.uint64)
+    total, at, step = np.full(len(values) - size + 1, size, np.uint64), 0, 1
+    while True:
+        if size & step:
+            total = mix(total + values[at : at + len(total)])
+            at += step
+        if 2 * step > size:
+            return total
+        values = mix(values[:-step] * np.uint64(3) + values[step:])
+        step *= 2
+
 
+def _runs(data: np.ndarray, offsets: np.ndarray, whole: list[int] | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Kind, row, place in the row, hash and compared words of runs in ``data``'s rows.
 
-def _template_windows(data: np.ndarray, offsets: np.ndarray):
-    """Row, place in the row, hash and words of every informative window of ``data``'s rows."""
+    Kind 0 are the informative windows, ``n`` runs of n words as they stand and ``-n``
+    runs of n words of the template. ``whole`` names the kinds to list besides 0;
+    None takes the rows as benchmark items and lists what each is looked for by.
+    """
     starts, ends = word_spans(data, offsets)
-    if len(starts) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, WINDOW), np.uint64)
+    if not len(starts):
+        return
     rows = np.searchsorted(starts, offsets)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(rows))
     begins, stops = starts.copy(), ends.copy()
@@ -84,35 +109,62 @@ def _template_windows(data: np.ndarray, offsets: np.ndarray):
     first[1:] = ~slot[1:] | (template[1:] != template[:-1]) | (row[1:] != row[:-1])
     begin = np.flatnonzero(first)
     inside = np.arange(len(starts)) - begin[np.cumsum(first) - 1]
+    literal, literal_row, literal_rows = words, row, rows
     words = np.add.reduceat(words * (2 * inside + 1).astype(np.uint64), begin)
     template, slot, row = template[begin], slot[begin], row[begin]
     rows = np.searchsorted(begin, rows)
-    if len(words) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, WINDOW), np.uint64)
-    hashes = windows(template, WINDOW)
+    words &= ~np.uint64(3)  # the two lowest bits mark an item's first and last word
     slots = np.append(0, np.cumsum(slot))
-    n = len(hashes)
-    good = (row[:n] == row[WINDOW - 1 :]) & (slots[WINDOW:] - slots[:n] <= WINDOW - LITERALS)
-    at = np.flatnonzero(good)
-    return row[at], at - rows[row[at]], hashes[at], np.lib.stride_tricks.sliding_window_view(words, WINDOW)[at]
-
-
-def _find(batches: Iterator[pa.RecordBatch], table: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    found = np.zeros(0, np.int64)
+    if len(words) >= WINDOW:
+        hashes = windows(template, WINDOW)
+        n = len(hashes)
+        good = (row[:n] == row[WINDOW - 1 :]) & (slots[WINDOW:] - slots[:n] <= WINDOW - LITERALS)
+        at = np.flatnonzero(good)
+        found, compared = row[at], np.lib.stride_tricks.sliding_window_view(words, WINDOW)[at]
+        if whole is None:
+            compared[:, 0] |= (at == rows[found]).astype(np.uint64)
+            compared[:, -1] |= np.uint64(2) * (at + WINDOW == rows[found + 1]).astype(np.uint64)
+        yield 0, found, at - rows[found], hashes[at], compared
+    if whole is None:
+        for i in np.flatnonzero((np.bincount(found, minlength=len(rows) - 1) <= 1) & (np.diff(rows) > 0)):
+            one, first = np.array([i]), np.zeros(1, np.int64)
+            text, a, b = literal[literal_rows[i] : literal_rows[i + 1]], rows[i], rows[i + 1]
+            yield len(text), one, first, run_hashes(text, len(text)), np.zeros((1, 0), np.uint64)
+            if b - a < WINDOW <= len(text) and b - a - (slots[b] - slots[a]) >= LITERALS:
+                compared = words[None, a:b].copy()
+                compared[:, 0] |= np.uint64(1)
+                compared[:, -1] |= np.uint64(2)
+                yield int(a - b), one, first, ~run_hashes(template[a:b], b - a), compared
+        return
+    for kind in whole:
+        size = abs(kind)
+        values, of, begins = (literal, literal_row, literal_rows) if kind > 0 else (template, row, rows)
+        if len(values) < size:
+            continue
+        hashes = run_hashes(values, size)
+        at = np.flatnonzero(of[: len(hashes)] == of[size - 1 :])
+        compared = np.lib.stride_tricks.sliding_window_view(words, size) if kind < 0 else np.zeros((len(hashes), 0), np.uint64)
+        yield kind, of[at], at - begins[of[at]], (hashes if kind > 0 else ~hashes)[at], compared[at]
+
+
+def _find(batches: Iterator[pa.RecordBatch], table: np.ndarray | None, whole: list[int] | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
         for first, last in row_groups(offsets):
             piece = data[offsets[first] : offsets[last]]
-            row, place, hashes, words = _template_windows(piece, offsets[first : last + 1] - offsets[first])
-            if table is not None:
-                bit = hashes >> np.uint64(64 - TABLE_BITS)
-                maybe = (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                row, place, hashes, words = row[maybe], place[maybe], hashes[maybe], words[maybe]
-            row = pa.array(row + first)
-            listed = pa.ListArray.from_arrays(
-                pa.array(np.arange(len(place) + 1, dtype=np.int32) * WINDOW), pa.array(np.ascontiguousarray(words).view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(row), batch["text_hash"].take(row), pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64)), listed],
-                ["id", "text_hash", "place", "window", "words"])
+            for kind, row, place, hashes, words in _runs(piece, offsets[first : last + 1] - offsets[first], whole):
+                if table is not None:
+                    bit = hashes >> np.uint64(64 - TABLE_BITS)
+                    maybe = (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                    row, place, hashes, words = row[maybe], place[maybe], hashes[maybe], words[maybe]
+                row = pa.array(row + first)
+                listed = pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(place) + 1, dtype=np.int32) * words.shape[1]), pa.array(np.ascontiguousarray(words).view(np.int64).ravel()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].take(row), batch["text_hash"].take(row), pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64)), listed,
+                     pa.array(np.full(len(place), kind, np.int32))],
+                    ["id", "text_hash", "place", "window", "words", "run"])
 
 
 def find_contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -121,13 +173,14 @@ def find_contamination(spark: SparkSession, documents: DataFrame, benchmark: Dat
     Takes ``documents(doc_id, text)`` and ``benchmark(item_id, text)``, returns
     ``doc_id, text_hash, item_id, covered`` (percent of the item's windows in the
     copy) and ``changed`` (words of the item that the copy replaces). Null and
-    empty texts and items of fewer than ``WINDOW`` words match nothing; repeated
-    rows give one row per id and text. Other columns are ignored.
+    empty texts and items match nothing, and an item of one common word matches every
+    text with it; repeated rows give one row per id and text. Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.lit(0).cast("long").alias("text_hash"), "text")
-    items = items.mapInArrow(lambda batches: _find(batches, None), _MATCHES).distinct()
+    items = items.mapInArrow(lambda batches: _find(batches, None, None), _MATCHES).distinct()
     items = materialize(spark, items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window",
-                                            F.col("words").alias("item_words")), "benchmark-windows")
+                                            F.col("words").alias("item_words"), "run"), "benchmark-windows")
+    whole = [r.run for r in items.where("run <> 0").select("run").distinct().orderBy("run").collect()]  # a few lengths
     # At most 2 ** TABLE_BITS small numbers, however large the benchmark is.
     bits = items.select(F.shiftrightunsigned("window", 64 - TABLE_BITS).cast("int").alias("bit")).distinct().toPandas()["bit"]
     flags = np.zeros(1 << TABLE_BITS, np.uint8)
@@ -135,9 +188,9 @@ def find_contamination(spark: SparkSession, documents: DataFrame, benchmark: Dat
     table = spark.sparkContext.broadcast(np.packbits(flags, bitorder="little"))
 
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    found = texts.mapInArrow(lambda batches: _find(batches, table.value), _MATCHES)
+    found = texts.mapInArrow(lambda batches: _find(batches, table.value, whole), _MATCHES)
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
-    met = found.join(broadcast_if_small(items), "window")
+    met = found.drop("run").join(broadcast_if_small(items.drop("run")), "window")
     slots = F.arrays_zip(F.col("item_words").alias("old"), F.col("words").alias("new"))
     copies = met.groupBy("id", "text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("diagonal")).agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
@@ -155,7 +208,7 @@ def find_contamination(spark: SparkSession, documents: DataFrame, benchmark: Dat
     copies = copies.withColumn("copy", F.aggregate("parts", F.struct("places", "slots"), joined))
     copies = copies.select("id", "text_hash", "item_id", F.size("copy.places").alias("n"), F.col("copy.slots").alias("slots")).join(sizes, "item_id")
     copies = copies.withColumn("covered", 100 * F.col("n") / F.col("windows"))
-    changed = F.size(F.filter("slots", lambda s: s["old"] != s["new"]))
+    changed = F.size(F.filter("slots", lambda s: s["old"].bitwiseAND(F.lit(-4)) != s["new"]))
     return copies.where(F.col("covered") >= COVERED).groupBy(
         F.col("id").alias("doc_id"), "text_hash", "item_id").agg(
         F.max("covered").alias("covered"), F.min(changed).alias("changed"))

@@ -100,9 +100,9 @@ def test_reparameterised_questions_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("item_id", F.lit("clash"))
     items = spark.createDataFrame([(70, item), (71, "too short"), (72, None), (73, "1 2 3 4 5 6 7 8 9 10 11 12")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.changed for r in decontamination.find_contamination(spark, docs, items).collect()}
-    assert found.keys() == {(0, 70), (1, 70)} and found[0, 70] == 0 and found[1, 70] >= 4
+    assert found.keys() == {(0, 70), (1, 70), (4, 73)} and found[0, 70] == 0 and found[1, 70] >= 4
     left = decontamination.drop_contaminated(spark, docs, items)
-    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 3, 4, 5, 6]
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 3, 5, 6]
     assert decontamination.drop_contaminated(spark, docs, items.limit(0)).count() == 7
 
 
@@ -117,6 +117,15 @@ def test_copies_with_inserted_words_and_longer_names_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.find_contamination(spark, docs, items).collect()) == [0, 1, 2]
 
 
+def test_short_items_and_items_of_numbers_are_found_word_by_word(spark):
+    # Made-up questions.
+    items = ["Who wrote the odd song?", "7 miles 5 kg 3 hours 8 days 2 cm", "Divide 5 by 9", "Ask John Paul Smith where they keep 12 15 18"]
+    texts = [f"He said {item} and left" for item in items] + ["who wrote the song", "7 miles 5 kg 3 hours 8 days 2 mm", "then ask Ann where they keep 3"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_contamination(spark, docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (6, 3)]
+
+
 def test_planted_benchmark_items_are_found(spark, medium_dir):
     docs, items = (read_table(spark, medium_dir, t) for t in ("documents", "benchmark"))
     texts = docs.select("doc_id", "text").collect()
