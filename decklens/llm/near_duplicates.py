@@ -13,13 +13,14 @@ everything reachable over links. The steps:
 4. What remains is confirmed on the full sets.
 
 A band with many classes is not compared pair by pair. First every class meets
-the smallest of its band; the links join most of a group of near copies. Then
-every class meets the first ``PIVOTS`` classes of its band that are in another
-component, then the next ``PIVOTS``, for as long as that finds links. Smaller
-bands are thus compared completely, classes that are joined already are never
-compared again, and the work stays in proportion to the corpus. Two classes share
-several bands as a rule, so each class first gathers whom it meets in all of its
-bands and keeps every one of them once.
+the smallest of its band; the links join most of a group of near copies. Then, in
+rounds, every class meets some classes of its band that lie outside the band's
+largest component; these have then met everyone and leave the band. A band is
+finished when all classes left in it are in one component, and the search ends when
+every band is finished, so no two classes of a band stay uncompared unless links join
+them. The number met in a round starts at ``PIVOTS`` and doubles up to
+``MOST_PIVOTS``. Two classes share several bands as a rule, so each class first
+gathers whom it meets in all of its bands and keeps every one of them once.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ THRESHOLD = 85
 SIGNATURE_MINIMA = 512
 #: How far below the threshold an estimate may lie and still be confirmed on the sets: five standard deviations.
 MARGIN = 0.095
-#: Classes of one band that all its other classes are compared with in one round.
-PIVOTS = 16
+#: Classes of one band that all its other classes are compared with in the first round, and in any later one at most.
+PIVOTS, MOST_PIVOTS = 16, 256
 
 _SEEDS = np.random.default_rng(85).integers(0, 2**32, (2, SIGNATURE_MINIMA), dtype=np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1][:, None]
@@ -165,23 +166,33 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     stars = stars.join(y, "b").join(x, "a").where(_near_enough(F.col("x"), F.col("y")))
     links = _confirmed(spark, documents, narrow, stars.select("a", "b"))
 
-    first = 0
+    left, pivots_now = banded.select("band", "set_id"), PIVOTS
+    groups = connected_components(spark, links)
     while True:
-        groups = connected_components(spark, links)
-        placed = banded.join(narrow, "set_id").join(groups, banded["set_id"] == groups["node"], "left").select(
-            "band", "n_shingles", "bits", "set_id", F.coalesce("component", "set_id").alias("component"))
+        placed = left.join(groups, left["set_id"] == groups["node"], "left").select(
+            "band", "set_id", F.coalesce("component", "set_id").alias("component"))
         placed = materialize(spark, placed, "placed-classes")
+        sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+        unfinished = sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("n")).where("n > 1")
+        unfinished = materialize(spark, unfinished.drop("n"), "unfinished-bands")
+        if unfinished.isEmpty():
+            break
+        placed = placed.join(broadcast_if_small(unfinished), "band").join(narrow.drop("doc"), "set_id")
+        placed = materialize(spark, placed, "unfinished-classes")
         order = Window.partitionBy("band").orderBy("n_shingles", "set_id")
-        pivots = placed.withColumn("place", F.row_number().over(order)).where(F.col("place").between(first + 1, first + PIVOTS))
-        pivots = pivots.groupBy("band").agg(F.collect_list(F.struct("set_id", "component", "n_shingles", "bits")).alias("pivots"))
+        pivots = placed.where("component <> largest").withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots_now)
+        pivots = materialize(spark, pivots.select("band", "set_id", "component", "n_shingles", "bits"), "pivots")
+        by_band = pivots.groupBy("band").agg(F.collect_list(F.struct("set_id", "component", "n_shingles", "bits")).alias("pivots"))
         apart = F.filter("pivots", lambda x: (x["component"] != F.col("component")) & _near_enough(x, about))
-        met = placed.join(pivots, "band").select("set_id", apart["set_id"].alias("others"))
+        met = placed.join(by_band, "band").select("set_id", apart["set_id"].alias("others"))
         met = met.groupBy("set_id").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
         met = met.select("set_id", F.explode("others").alias("other"))
         more = _confirmed(spark, documents, narrow, met.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")))
-        if more.isEmpty():
-            break
-        links, first = links.union(more), first + PIVOTS
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(spark, links)
+        left = placed.select("band", "set_id").join(pivots.select("band", "set_id"), ["band", "set_id"], "left_anti")
+        pivots_now = min(2 * pivots_now, MOST_PIVOTS)
 
     named = narrow.join(groups, narrow["set_id"] == groups["node"], "left").select(
         "set_id", F.col("doc.doc_id").alias("least_id"), F.coalesce("component", "set_id").alias("component"))
