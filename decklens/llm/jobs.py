@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decklens.llm import chat, credentials, decontamination, html_text, language, mixing, near_duplicates, quality_model, quality_rules, tokens
+from decklens.llm import chat, credentials, decontamination, html_text, language, mixing, near_duplicates, quality_model, quality_rules, repair, tokens, toxicity, whitening
 from decklens.llm.tables import held_out
 from decklens.sources.tables import read_table
 
@@ -85,3 +85,29 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """Bytes and tokens of every document; the vocabulary folder defaults to ``TOKENIZER_DIR``."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     return tokens.count_tokens(spark, read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones outside the held-out third."""
+    documents, out = read_table(spark, tables_dir, "documents"), held_out(F.col("doc_id"), parts=3, part=1)
+    model = toxicity.fit_toxicity(documents, read_table(spark, tables_dir, "labels").where(~out))
+    scored = toxicity.score_toxicity(spark, documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the leading components of all of them."""
+    whitened = whitening.whiten_embeddings(spark, read_table(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def repaired_chats(spark: SparkSession, conversations: DataFrame, turns: DataFrame) -> DataFrame:
+    """Faults of the ``turns`` of some ``conversations(conv_id)``, and cost, edits and digest of their repair; without turns there is nothing to repair."""
+    report, repaired = repair.repair_conversations(spark, turns)
+    digests = repair.conversation_digests(repaired)
+    asked = conversations.select(F.col("conv_id").cast("long").alias("asked")).distinct()
+    told = asked.join(report, F.col("asked").eqNullSafe(report["conv_id"]), "left").drop("conv_id")
+    told = told.join(digests, F.col("asked").eqNullSafe(digests["conv_id"]), "left")
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return told.select(F.col("asked").alias("conv_id"), *numbers, F.coalesce("audit", F.lit("")).alias("audit"),
+                       F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))

@@ -16,9 +16,9 @@ def broadcast_if_small(written: DataFrame) -> DataFrame:
     return F.broadcast(written) if written.count() <= BROADCAST_ROWS else written
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document belongs to the quarter that no model learns from: CRC-32 of its id as text, modulo 4, is 2."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
+    """Whether a document belongs to the part that no model learns from: CRC-32 of its id as text, modulo ``parts``, is ``part``."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def held_out_id(doc_id: int) -> bool:
