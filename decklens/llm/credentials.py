@@ -4,14 +4,17 @@ Three patterns find assigned secrets, access keys and long hexadecimal strings.
 Their findings are labelled examples of credentials. From a bounded sample of each
 kind a probabilistic automaton is inferred, and every other string in the corpus
 that could be a credential (a run of its characters with letters and digits) is
-scored by the likelihood that the automaton gives to its format. Strings as
-likely as held-out examples are reported as kind ``format``.
+scored by the likelihood that the automaton gives to its format. One more automaton
+is inferred from such strings themselves, whatever they are. Strings as likely as most
+held-out examples, and likelier as a credential than as any string, are reported as
+kind ``format``.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decklens.llm.grammar import Automaton
-from decklens.llm.tables import broadcast_if_small
+from decklens.llm.tables import broadcast_if_small, same_document
 from decklens.llm.words import row_groups, text_bytes
 from decklens.sources.sinks import materialize
 
@@ -31,8 +34,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-](?:[A-Za-z0-9+/_.=-]*[A-Za-z0-9+/_=-])?
 ASSIGN_LENGTH, ACCESS_LENGTH, HEX_LENGTH, CANDIDATE_LENGTH = 12, 18, 16, 12
 #: Kinds in the order in which findings with the same start are listed.
 KINDS = ("assign", "access", "hex", "format")
-#: Different findings of each kind that its automaton is inferred from.
-SAMPLE = 400
+#: Different strings of each kind that its automaton is inferred from, and their greatest length.
+SAMPLE, SAMPLE_LENGTH = 400, 200
+#: Share of held-out examples that the limit of a format accepts; the rest may be placeholders and other odd ones.
+ACCEPTED = 0.9
 #: A replaced secret in a text.
 MASK = "[secret]"
 
@@ -106,19 +111,31 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch["doc_id"], batch["text_hash"], as_rows(found), as_rows(others)], ["doc_id", "text_hash", "found", "others"])
 
 
-def infer_formats(examples: dict[str, list[str]]) -> list[tuple[Automaton, float]]:
-    """An automaton for each kind of credential and the code length up to which a string has its format.
+@dataclass
+class Formats:
+    """An automaton and the greatest code length for each kind of credential, and the automaton of any strings."""
 
-    Every fifth example is held out; the worst of them sets the limit.
+    kinds: list[tuple[Automaton, float]]
+    ordinary: Automaton | None
+
+    def fits(self, string: str) -> bool:
+        """Whether a string has the format of a credential."""
+        lengths = [automaton.bits(string) for automaton, limit in self.kinds]
+        return any(n <= limit and (self.ordinary is None or n < self.ordinary.bits(string)) for n, (_, limit) in zip(lengths, self.kinds))
+
+
+def infer_formats(examples: dict[str, list[str]]) -> Formats:
+    """Formats from examples of each kind and of ``format``, any strings.
+
+    Every fifth example is held out; a string's code length may be that of ``ACCEPTED`` of them.
     """
-    out = []
-    for strings in examples.values():
-        held_out = strings[::5]
+    kinds = []
+    for kind, strings in examples.items():
         learned = [s for i, s in enumerate(strings) if i % 5]
-        if learned:
+        if learned and kind != "format":
             automaton = Automaton(learned)
-            out.append((automaton, max(map(automaton.bits, held_out))))
-    return out
+            kinds.append((automaton, float(np.quantile([automaton.bits(s) for s in strings[::5]], ACCEPTED))))
+    return Formats(kinds, Automaton(examples["format"]) if examples.get("format") else None)
 
 
 def find_credentials(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -132,18 +149,18 @@ def find_credentials(spark: SparkSession, documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     scanned = materialize(spark, texts.mapInArrow(
         _scan, f"doc_id long, text_hash long, found {_FINDING}, others {_FINDING}"), "credential-scan")
-    known = scanned.select(F.explode("found").alias("f")).select("f.kind", "f.text").distinct()
+    known = scanned.select(F.explode(F.concat("found", "others")).alias("f")).select("f.kind", "f.text")
+    known = known.where(F.length("text") <= SAMPLE_LENGTH).distinct()
     order = Window.partitionBy("kind").orderBy(F.xxhash64("text"), "text")
     sample = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE)
     examples: dict[str, list[str]] = {}
-    for kind, text, _ in sample.orderBy("kind", "place").collect():  # at most SAMPLE strings of each of three kinds
-        examples.setdefault(kind, []).append(text[:200])
+    for kind, text, _ in sample.orderBy("kind", "place").collect():  # at most SAMPLE strings of each kind
+        examples.setdefault(kind, []).append(text)
     formats = spark.sparkContext.broadcast(infer_formats(examples))
 
     @F.pandas_udf("array<boolean>")
     def likely(lists):
-        fits = lambda s: any(automaton.bits(s) <= limit for automaton, limit in formats.value)
-        return lists.map(lambda strings: [fits(s) for s in strings])
+        return lists.map(lambda strings: [formats.value.fits(s) for s in strings])
 
     some = scanned.where(F.size("others") > 0).withColumn("fits", likely(F.col("others.text")))
     more = F.filter("others", lambda f, i: F.col("fits")[i])
@@ -161,28 +178,26 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """``text`` with ``MASK`` for each secret; one that begins inside another one goes with it."""
+    places = F.array_sort(F.transform(spans, lambda s: F.struct(s["value"].alias("begin"), s["end"].alias("end"))))
+    # The text so far and the place from which nothing is copied yet.
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    between = lambda done, place: F.concat(done["out"], F.substring(text, done["at"] + 1, place["begin"] - done["at"]), F.lit(MASK))
+    step = lambda done, place: F.struct(
+        F.when(place["begin"] >= done["at"], between(done, place)).otherwise(done["out"]).alias("out"), F.greatest(done["at"], place["end"]).alias("at"))
+    return F.aggregate(places, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
 def mask_credentials(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """``documents`` with every secret in ``text`` replaced by ``MASK``; ``n_chars``, where present, follows the text."""
+    """``documents`` with every secret in ``text`` replaced by ``MASK``; ``n_chars``, where present, follows the text.
+
+    Every row stays, repeated ones too, and all other columns pass unchanged, whatever their names.
+    """
     found = find_credentials(spark, documents.select("doc_id", "text")).where(F.size("spans") > 0)
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    found = materialize(spark, found.dropDuplicates(["_id", "_hash"]), "credentials")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.xxhash64("text").eqNullSafe(F.col("_hash"))
-
-    @F.pandas_udf("string")
-    def masked(texts, lists):
-        def one(text, spans):
-            if spans is None:
-                return text
-            out, at = [], 0
-            for begin, end in sorted((s["value"], s["end"]) for s in spans):
-                if begin >= at:
-                    out += [text[at:begin], MASK]
-                at = max(at, end)
-            return "".join([*out, text[at:]])
-        return texts.combine(lists, one)
-
-    joined = documents.join(broadcast_if_small(found), same, "left")
-    joined = joined.withColumn("text", F.when(F.col("_spans").isNotNull(), masked("text", "_spans")).otherwise(F.col("text")))
-    if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return joined.select(*documents.columns)
+    found = broadcast_if_small(materialize(spark, found.dropDuplicates(["doc_id", "text_hash"]), "credentials"))
+    d, f = documents.alias("d"), found.alias("f")
+    has, text = F.col("f.spans").isNotNull(), F.col("d.text")
+    text = F.when(has, masked(text, F.col("f.spans"))).otherwise(text)
+    changed = {"text": text, "n_chars": F.when(has, F.length(text)).otherwise(F.col("d.n_chars")).cast("long")} if "n_chars" in documents.columns else {"text": text}
+    return d.join(f, same_document("d", "f"), "left").select(*(changed.get(c, F.col(f"d.`{c}`")).alias(c) for c in documents.columns))

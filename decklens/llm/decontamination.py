@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from decklens.llm.tables import broadcast_if_small
+from decklens.llm.tables import broadcast_if_small, same_document
 from decklens.llm.words import FOLDED, hash_spans, mix, row_groups, text_bytes, windows, word_spans
 from decklens.sources.sinks import materialize
 
@@ -190,7 +190,7 @@ def find_contamination(spark: SparkSession, documents: DataFrame, benchmark: Dat
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     found = texts.mapInArrow(lambda batches: _find(batches, table.value, whole), _MATCHES)
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
-    met = found.drop("run").join(broadcast_if_small(items.drop("run")), "window")
+    met = found.drop("run").join(broadcast_if_small(items).drop("run"), "window")
     slots = F.arrays_zip(F.col("item_words").alias("old"), F.col("words").alias("new"))
     copies = met.groupBy("id", "text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("diagonal")).agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
@@ -215,8 +215,7 @@ def find_contamination(spark: SparkSession, documents: DataFrame, benchmark: Dat
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without a copy of a benchmark item, with their columns unchanged."""
-    found = find_contamination(spark, documents, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    """The documents without a copy of a benchmark item, repeated rows included, with all columns unchanged."""
+    found = find_contamination(spark, documents, benchmark).select("doc_id", "text_hash")
     found = broadcast_if_small(materialize(spark, found.distinct(), "contaminated"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.xxhash64("text").eqNullSafe(F.col("_hash"))
-    return documents.join(found, same, "left_anti")
+    return documents.alias("d").join(found.alias("f"), same_document("d", "f"), "left_anti")

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from decklens.llm.tables import free_name
 from decklens.llm.words import PIECE_BYTES, SPACES, text_bytes
 
 #: Labelled texts per language from which the statistics come (those with the least hash of their id).
@@ -140,43 +141,46 @@ def fit_languages(spark: SparkSession, labelled: DataFrame) -> LanguageModel | N
     return build_model(list(rows.itertuples(index=False, name=None))) if len(rows) else None
 
 
-def identify_languages(spark: SparkSession, documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+def identify_languages(spark: SparkSession, documents: DataFrame, model: LanguageModel | None,
+                       names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score``, both from ``text`` alone.
 
     ``score`` is the probability of the language given the text, each language
     being as likely beforehand. A null text, one without any letter, and every
     text where nothing was learned are ``und`` with score 0. Input columns that
-    carry one of the two names are replaced.
+    carry one of the two names, which the caller may change, are replaced.
     """
-    documents = documents.drop("lang_pred", "score")
+    documents = documents.drop(*names)
     shared = spark.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
-            names, scores = [], []
+            languages, scores = [], []
             for begin, end in zip(offsets[:-1], offsets[1:]):
                 text = data[begin:end]
                 if model is None or not (_ASCII_LETTER[text].any() or any(map(str.isalpha, text.tobytes().decode()))):
-                    names.append(UNDETERMINED), scores.append(0.0)
+                    languages.append(UNDETERMINED), scores.append(0.0)
                     continue
                 bits = model.text_bits(text)
                 best = int(bits.argmin())
-                names.append(model.languages[best])
+                languages.append(model.languages[best])
                 scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-            added = [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "lang_pred", "score"])
+            added = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *names])
 
-    schema = documents.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    schema = documents.withColumns({names[0]: F.lit(""), names[1]: F.lit(0.0)}).schema
     return documents.mapInArrow(predict, schema)
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The documents written in some language, with their columns unchanged; texts without a letter go.
+    """The documents written in some language, which replaces ``lang`` where there is that column; texts without a letter go.
 
-    Where nothing was learned, every text with a letter stays.
+    Repeated rows stay, and other columns pass unchanged. Where nothing was learned, every text with a letter stays as it is.
     """
     if model is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(spark, documents, model).where(F.col("lang_pred") != UNDETERMINED).drop("lang_pred", "score")
+    names = free_name(documents.columns, "lang_pred"), free_name(documents.columns, "score")
+    named = identify_languages(spark, documents, model, names).where(F.col(names[0]) != UNDETERMINED)
+    return named.select(*(F.col(names[0]).alias(c) if c == "lang" else F.col(f"`{c}`") for c in documents.columns))

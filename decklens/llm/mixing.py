@@ -73,10 +73,10 @@ def mix_sources(spark: SparkSession, documents: DataFrame, carry: list[str] | No
     """
     added = ("size", "source_size", "target", "copies", "taken")
     carry = [c for c in (carry or documents.columns) if c not in added]
-    rows = documents.drop(*added).withColumn("size", word_count(F.col("text")))
+    rows = documents.select(F.struct(*(f"`{c}`" for c in carry)).alias("carried"), "doc_id", "text", "source", word_count(F.col("text")).alias("size"))
     rows = rows.withColumn("_class", F.when(F.col("size") > 0, F.floor(F.log2("size"))).otherwise(-1).cast("int"))
     rows = rows.withColumn("_u", (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52))
-    rows = materialize(spark, rows.select(*{**dict.fromkeys(carry), "doc_id": 0, "source": 0, "size": 0, "_class": 0, "_u": 0}), "mix-rows")
+    rows = materialize(spark, rows.drop("text"), "mix-rows")
 
     parts = materialize(spark, rows.groupBy("source", "_class").agg(F.sum("size").alias("words")), "mix-classes")
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -125,10 +125,11 @@ def mix_sources(spark: SparkSession, documents: DataFrame, carry: list[str] | No
     out = before.unionByName(within)
     out = out.withColumn("copies", F.when(F.col("size") > 0, F.col("whole") + F.col("_extra")).otherwise(0).cast("int"))
     out = out.withColumn("taken", F.col("copies") * F.col("size"))
-    return out.select(*carry, *added)
+    return out.select("carried.*", *added)
 
 
 def take_mix(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents that the mix takes, each once, with ``copies``: how often a training run reads it."""
-    mixed = mix_sources(spark, documents).where("copies > 0")
-    return mixed.select(*[c for c in documents.columns if c != "copies"], "copies")
+    """The documents that the mix takes, each once, with ``copies``: how often a training run reads it; other columns pass unchanged."""
+    rows = documents.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    taken = mix_sources(spark, rows, carry=["row"]).where("copies > 0")
+    return taken.select(*(F.col(f"row.`{c}`").alias(c) for c in documents.columns if c != "copies"), "copies")

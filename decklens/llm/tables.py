@@ -7,13 +7,27 @@ import zlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A table with at most this many narrow rows (under about 100 bytes each) may be sent to every executor.
-BROADCAST_ROWS = 200_000
+#: A written table of at most this many bytes may be sent to every executor, where it takes a few times as much.
+BROADCAST_BYTES = 8_000_000
 
 
 def broadcast_if_small(written: DataFrame) -> DataFrame:
-    """A narrow table that was just written: sent to every executor if its row count allows, else left to a shuffled join."""
-    return F.broadcast(written) if written.count() <= BROADCAST_ROWS else written
+    """A table that was just written: sent to every executor if the size of its files allows, else left to a shuffled join."""
+    size = int(written._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(written) if size <= BROADCAST_BYTES else written
+
+
+def same_document(d: str, found: str) -> Column:
+    """Join condition between documents, under alias ``d``, and a table with their ``doc_id`` and ``text_hash``."""
+    same_text = F.xxhash64(F.col(f"{d}.text")).eqNullSafe(F.col(f"{found}.text_hash"))
+    return F.col(f"{d}.doc_id").eqNullSafe(F.col(f"{found}.doc_id")) & same_text
+
+
+def free_name(columns: list[str], name: str) -> str:
+    """``name``, longer by as many underscores as it takes to differ from all ``columns``."""
+    while name.lower() in {c.lower() for c in columns}:
+        name += "_"
+    return name
 
 
 def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
