@@ -25,7 +25,7 @@ STEMS = (4, 6)
 #: Length of the vector of a term.
 FACTORS = 4
 #: Labelled texts that the machine learns from, the ones with the least hash of their id, and their greatest length.
-SAMPLE, SAMPLE_BYTES = 12_000, 50_000
+SAMPLE, SAMPLE_BYTES = 8000, 50_000
 #: How many terms without meaning take part in the training by chance, on average and at most.
 NOISE_TERMS = 1
 STEPS, RATE = 200, 0.3
