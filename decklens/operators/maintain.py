@@ -58,10 +58,10 @@ def insert_ignore(stored: DataFrame, candidates: DataFrame, key: str = "id") ->
 
 
 def append_strict(stored: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Append ``batch``; a key that is already stored is an error (raised before anything is written)."""
-    clash = batch.select(key).join(stored.select(key), key, "left_semi").limit(1).count() > 0
-    if clash:
-        raise ValueError(f"append would duplicate stored values of {key!r}")
+    """Append ``batch``; a key that is already stored or repeats in the batch is an error, raised before anything is written."""
+    stored_already = batch.select(key).join(stored.select(key), key, "left_semi")
+    if not stored_already.isEmpty() or not duplicate_keys(batch, key).isEmpty():
+        raise ValueError(f"append would duplicate values of {key!r}")
     return stored.unionByName(batch.select(*stored.columns))
 
 

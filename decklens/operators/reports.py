@@ -58,6 +58,23 @@ def source_rollup_counts(decks: DataFrame) -> DataFrame:
     return deck_counts(decks, ["seasonId", "sourceName"])
 
 
+def restated_win_rates(versions: DataFrame, seasons: DataFrame, min_matches: int = 2) -> DataFrame:
+    """Decks and win rate per season and archetype when the season closed and now, and the change.
+
+    ``versions`` are those of ``versions_between`` the ends of all ``seasons(season_id, ends_at)``. A deck counts where its
+    version of then, or of now, belongs to the season and has more than ``min_matches`` matches.
+    """
+    rows = filter_min_matches(versions, min_matches).join(seasons, F.col("seasonId") == F.col("season_id"))
+    now = F.col("until").isNull()
+    then = (F.col("ends_at") >= F.col("since")) & (now | (F.col("ends_at") < F.col("until")))
+    rows = rows.select("seasonId", "archetypeId", "wins", "matches", F.coalesce(then, F.lit(False)).alias("then"), now.alias("now")).where("then or now")
+    count = lambda view: F.count_if(F.col(view)).alias("decks" + view.title())
+    total = lambda view, column: F.sum(F.when(F.col(view), F.col(column)))
+    rate = lambda view: ratio(total(view, "wins"), total(view, "matches")).alias("winRate" + view.title())
+    rates = rows.groupBy("seasonId", "archetypeId").agg(count("then"), count("now"), rate("then"), rate("now"))
+    return rates.withColumn("change", F.col("winRateNow") - F.col("winRateThen"))
+
+
 def archetype_win_rate(decks: DataFrame, min_matches: int = 2, group: list[str] | None = None) -> DataFrame:
     """Players, decks, wins, matches and raw and smoothed win rate per group.
 

@@ -17,7 +17,9 @@ branch of a query that uses the result shares the same exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.functions import utc_date
@@ -78,3 +80,26 @@ def latest_versions(
         F.max_by(F.struct(*values), order if order is not None else version_order(columns, fetched_col)).alias("_v")
     )
     return current.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in columns])
+
+
+def versions_between(decks: DataFrame, moments: list[datetime], columns: list[str], fetched_col: str = "fetchedAt") -> DataFrame:
+    """The versions of every deck that were current at some of the ``moments``, or are now, found in one pass.
+
+    Adds ``since`` and ``until`` to ``id`` and ``columns``: the version was current at each moment from ``since`` on and
+    before ``until``. ``until`` is null for the version that is current now, and so is ``since`` if it was fetched after
+    the last moment. At a moment, only what was fetched before it counts.
+
+    Fetches between two moments are reduced to one before they are shuffled, so a deck has at most one row per moment
+    in the window that follows, however often it was fetched.
+    """
+    ends = F.array(*(F.lit(m).cast("timestamp") for m in moments)) if moments else F.array().cast("array<timestamp>")
+    since = F.array_min(F.filter(ends, lambda end: end > F.col(fetched_col)))
+    row = F.struct(version_order(columns, fetched_col).alias("order"), F.struct(*columns).alias("values"))
+    last = decks.groupBy("id", since.alias("since")).agg(F.max(row).alias("row"))
+    in_time = Window.partitionBy("id").orderBy(F.col("since").asc_nulls_last())
+    last = last.select("id", "since", F.max("row").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("row"),
+                       F.row_number().over(in_time).alias("place"), F.lead("since").over(in_time).alias("until"),
+                       F.count("*").over(Window.partitionBy("id")).alias("states"))
+    # A version that only a fetch after the last moment replaced was current at all moments up to the last one.
+    after_all = F.when(F.col("place") < F.col("states"), F.coalesce("until", F.lit(datetime(9999, 1, 1)).cast("timestamp")))
+    return last.select("id", "since", after_all.alias("until"), "row.values.*")

@@ -18,8 +18,9 @@ def with_parsed(pages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``readable`` and, where it holds, ``_total``, ``_number`` and ``_objects`` of the page.
 
     The body is parsed once, as the only element of an array, so that text after
-    its end makes it invalid.
+    its end makes it invalid. A field name that repeats in an object is valid JSON: the last one counts.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = pages.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
     objects = F.when(F.try_variant_get("_json", "$[1]", "variant").isNull(), F.try_variant_get("_json", "$[0].objects", "array<variant>"))
     parsed = parsed.select(
