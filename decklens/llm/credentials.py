@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decklens.llm.grammar import Automaton
-from decklens.llm.tables import broadcast_if_small, same_document
+from decklens.llm.tables import broadcast_if_small, limit_batches, same_document
 from decklens.llm.words import row_groups, text_bytes
 from decklens.sources.sinks import materialize
 
@@ -146,6 +146,7 @@ def find_credentials(spark: SparkSession, documents: DataFrame) -> DataFrame:
     A null or empty text has none. Without findings of the patterns there is
     nothing to learn from, and no string is reported as ``format``.
     """
+    limit_batches(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     scanned = materialize(spark, texts.mapInArrow(
         _scan, f"doc_id long, text_hash long, found {_FINDING}, others {_FINDING}"), "credential-scan")

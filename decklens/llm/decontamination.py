@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from decklens.llm.tables import broadcast_if_small, same_document
+from decklens.llm.tables import broadcast_if_small, limit_batches, same_document
 from decklens.llm.words import FOLDED, hash_spans, mix, row_groups, text_bytes, windows, word_spans
 from decklens.sources.sinks import materialize
 
@@ -176,6 +176,7 @@ def find_contamination(spark: SparkSession, documents: DataFrame, benchmark: Dat
     empty texts and items match nothing, and an item of one common word matches every
     text with it; repeated rows give one row per id and text. Other columns are ignored.
     """
+    limit_batches(spark)
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.lit(0).cast("long").alias("text_hash"), "text")
     items = items.mapInArrow(lambda batches: _find(batches, None, None), _MATCHES).distinct()
     items = materialize(spark, items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window",

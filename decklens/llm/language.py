@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from decklens.llm.tables import free_name
+from decklens.llm.tables import free_name, limit_batches
 from decklens.llm.words import PIECE_BYTES, SPACES, text_bytes
 
 #: Labelled texts per language from which the statistics come (those with the least hash of their id).
@@ -131,6 +131,7 @@ def fit_languages(spark: SparkSession, labelled: DataFrame) -> LanguageModel | N
     Only the counts of byte runs reach the driver, never texts. Their number is
     bounded by ``SAMPLE`` texts per language.
     """
+    limit_batches(spark)
     labelled = labelled.where("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE)
@@ -150,6 +151,7 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
     text where nothing was learned are ``und`` with score 0. Input columns that
     carry one of the two names, which the caller may change, are replaced.
     """
+    limit_batches(spark)
     documents = documents.drop(*names)
     shared = spark.sparkContext.broadcast(model)
 

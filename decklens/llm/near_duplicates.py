@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decklens.llm.components import connected_components
-from decklens.llm.tables import broadcast_if_small, same_document
+from decklens.llm.tables import broadcast_if_small, limit_batches, same_document
 from decklens.llm.words import hashed_words, mix, row_groups, text_bytes, windows
 from decklens.sources.sinks import materialize
 
@@ -179,6 +179,7 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     Repeated rows share a group. A row without ``doc_id`` is grouped by its text
     and kept only where nothing in its group has an id. Other columns are ignored.
     """
+    limit_batches(spark)
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = materialize(spark, documents.mapInArrow(
         _sign, "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>, bits array<long>"), "signatures")

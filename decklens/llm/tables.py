@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Texts that a Python worker gets at once; they can be long, and what a worker once needed it keeps.
+BATCH_ROWS = 1000
 #: A written table of at most this many bytes may be sent to every executor, where it takes a few times as much.
 BROADCAST_BYTES = 8_000_000
 
@@ -17,6 +19,11 @@ def broadcast_if_small(written: DataFrame) -> DataFrame:
     return F.broadcast(written) if size <= BROADCAST_BYTES else written
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Sends texts to Python workers in batches of ``BATCH_ROWS``, from here on in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def same_document(d: str, found: str) -> Column:
     """Join condition between documents, under alias ``d``, and a table with their ``doc_id`` and ``text_hash``."""
     same_text = F.xxhash64(F.col(f"{d}.text")).eqNullSafe(F.col(f"{found}.text_hash"))
