@@ -8,6 +8,7 @@ readers and caches of all other folders keep their files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from decklens.sources.sinks import materialize, sink_parquet
 from decklens.sources.tables import read_table
 from decklens.streaming.common import committed
 
+#: Folders that are cleared at the same time; each takes a small Spark job.
+CLEARED_AT_ONCE = 16
+
 
 def read_deck_dataset(spark: SparkSession, path: str) -> DataFrame:
     """The published decks, with their 27 canonical columns."""
@@ -61,8 +65,9 @@ def sync_decks(spark: SparkSession, decks: DataFrame, path: str) -> None:
     folder = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
     left = spark.read.schema(CANONICAL).parquet(path).select(*DECK_PARTITIONS, folder.alias("folder")).distinct()
     empty = spark.createDataFrame([], CANONICAL).drop(*DECK_PARTITIONS)
-    for row in left.join(changed.where("left = 0"), DECK_PARTITIONS).select("folder").distinct().collect():  # at most one per archetype and season
-        empty.write.mode("overwrite").parquet(row.folder)
+    cleared = left.join(changed.where("left = 0"), DECK_PARTITIONS).select("folder").distinct().collect()  # at most one per archetype and season
+    with ThreadPoolExecutor(CLEARED_AT_ONCE) as pool:
+        list(pool.map(lambda row: empty.write.mode("overwrite").parquet(row.folder), cleared))
 
 
 def sync_deck_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
