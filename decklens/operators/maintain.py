@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decklens.schema import CANONICAL_COLUMNS, FLAT_DECK_COLUMNS
+from decklens.sources.sinks import materialize
 
 
 def changed_rows(batch: DataFrame, stored: DataFrame, key: str = "id", ts: str = "updatedDatetime") -> DataFrame:
@@ -135,6 +136,28 @@ def rebuild_canonical(
     return out.select(*[boards[c].alias(c) if c in boards else F.col(c) for c in CANONICAL_COLUMNS])
 
 
+def content_drift(stored: DataFrame, lines: dict[str, DataFrame], fetched: DataFrame) -> DataFrame:
+    """``id, columnName`` for every column in which a stored deck differs from a fetched one with the same update time.
+
+    ``stored`` is the flat decks table, ``lines`` its board lines by board, ``fetched`` canonical decks. Nulls equal each other. Boards
+    are compared as multisets of lines: stored lines count 1 and fetched ones -1, and a board differs where a line's sum isn't 0.
+    So no board is gathered in one place, and each task adds up its own lines first. A missing board equals an empty one.
+    """
+    times = stored.select("id", "updatedDatetime").distinct()
+    same = materialize(fetched.sparkSession, fetched.join(times, ["id", "updatedDatetime"]), "same-time-decks")
+    values = [c for c in FLAT_DECK_COLUMNS if c not in ("id", "updatedDatetime")]
+    old = stored.select("id", "updatedDatetime", F.struct(*values).alias("old"))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(c)), F.lit(c)) for c in values)))
+    drift = same.join(old, ["id", "updatedDatetime"]).select("id", F.explode(differing).alias("columnName"))
+    for board, kept in lines.items():
+        kept = kept.join(same.select(F.col("id").alias("deckId")), "deckId", "left_semi")
+        both = kept.select("deckId", "n", "name", F.lit(1).alias("side")).union(
+            deck_lines(same, board).select("deckId", "n", "name", F.lit(-1)))
+        unequal = both.groupBy("deckId", "n", "name").agg(F.sum("side").alias("left")).where("left != 0")
+        drift = drift.union(unequal.select("deckId", F.lit(board)))
+    return drift.distinct()
+
+
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Key values that occur more than once, with their number of rows."""
     return df.groupBy(F.col(key).alias("keyValue")).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)

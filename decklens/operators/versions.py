@@ -59,6 +59,18 @@ def replay_version_order(columns: list[str], fetched_col: str = "fetchedAt") ->
     )
 
 
+def landing_version_order(columns: list[str], landed_cols: tuple[str, ...] = ("fetchedAt", "page_id")) -> Column:
+    """Sort key whose maximum is the version that loading one landed page at a time leaves current.
+
+    Among the versions with the greatest time, the first one landed stays; when every time is null, each page replaces
+    the one before, so the last one landed stays.
+    """
+    has_time = F.col("updatedDatetime").isNotNull()
+    landed = [F.unix_micros(c) if c == "fetchedAt" else F.col(c) for c in landed_cols]
+    places = [F.when(has_time, -at).otherwise(at).alias(f"landed{i}") for i, at in enumerate(landed)]
+    return F.struct(has_time.alias("hasTime"), F.col("updatedDatetime").alias("time"), *places, F.xxhash64(*columns).alias("tie"))
+
+
 def latest_versions(
     decks: DataFrame,
     columns: list[str] | None = None,

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decklens.operators import analytics as A
+from decklens.operators import archetypes as T
 from decklens.operators import hierarchy as H
 from decklens.plans.canonical import canonical_decks
+from decklens.schema import COLORS
+from decklens.sources.sinks import materialize
 from decklens.sources.tables import read_table
 
 
@@ -134,3 +138,22 @@ def archetype_family_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, canonical_decks(spark, tables_dir, ["seasonId", "archetypeName", "personId", "wins", "matches"]),
         read_table(spark, tables_dir, "archetype_tree")
     )
+
+
+def archetype_label_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each deck fits its archetype and the best other one, to find decks filed under the wrong one."""
+    return T.label_fit(canonical_decks(spark, tables_dir, ["id", "archetypeId", "maindeck"]))
+
+
+def classify_unknown_archetypes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An archetype for every unclassified deck, learned from classified ones.
+
+    Every tenth classified deck (its id is divisible by 10) is held out and classified too, to measure how often that is right.
+    """
+    columns = ["id", "archetypeId", "maindeck", "sideboard", *(f"colorHas{c}" for c in COLORS)]
+    decks = materialize(spark, canonical_decks(spark, tables_dir, columns), "decks-to-classify")
+    known = F.col("archetypeId") != -1
+    held_out = known & (F.col("id") % 10 == 0)
+    asked = decks.where(~known | held_out)
+    found = T.classify(decks.where(known & ~held_out), asked)
+    return asked.select("id", held_out.alias("heldOut")).join(found, "id")

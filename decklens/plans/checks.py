@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from decklens.functions import ntz_literal, to_epoch_seconds
 from decklens.operators import maintain as M
 from decklens.operators import quality as Q
-from decklens.plans.canonical import canonical_decks, raw_records
+from decklens.operators.versions import latest_versions
+from decklens.plans.canonical import canonical_decks, normalized_records, raw_records
+from decklens.schema import BOARDS
 from decklens.sources.sinks import materialize
 from decklens.sources.tables import read_table
 
@@ -125,5 +127,16 @@ def prepare_fetch_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def test_mode_sample(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:
-    """Smoke-run mode: the current versions of the ``size`` smallest deck ids."""
-    return canonical_decks(spark, tables_dir).orderBy("id").limit(size)
+    """Smoke-run mode: the current versions of the ``size`` smallest deck ids.
+
+    The ids are found first, so only their records go through the version selection.
+    """
+    records = normalized_records(spark, tables_dir)
+    first = records.select("id").distinct().orderBy("id").limit(size)
+    return latest_versions(records.join(F.broadcast(first), "id", "left_semi"))
+
+
+def stored_content_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns in which stored decks differ from fetched ones of the same update time, which no load corrects."""
+    lines = {board: read_table(spark, tables_dir, table) for board, (table, _) in BOARDS.items()}
+    return M.content_drift(read_table(spark, tables_dir, "decks"), lines, canonical_decks(spark, tables_dir))

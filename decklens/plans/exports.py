@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from decklens.operators import maintain as M
 from decklens.plans.canonical import canonical_decks
@@ -88,7 +91,34 @@ def run_reports_on_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, default_registry(), _stored_canonical(spark, tables_dir), "stored-reports")
 
 
+def text_cells(report: DataFrame) -> DataFrame:
+    """Nested columns as JSON text, for formats that hold plain cells; ``from_json`` reads them back."""
+    nested = [f.name for f in report.schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    return report.withColumns({c: F.to_json(c, {"ignoreNullFields": "false"}) for c in nested})
+
+
+def export_reports(spark: SparkSession, registry: ReportRegistry, decks: DataFrame, path: str) -> DataFrame:
+    """Write every report of ``registry`` as CSV under ``path/<name>``, partitioned by season, for spreadsheets.
+
+    A rerun replaces only the seasons that it writes. Returns ``report, seasonId, rows`` as counted in the files.
+    """
+    decks = sinks.materialize(spark, decks, "report-input")
+    counts = []
+    for name, (report, partition_cols) in registry.reports.items():
+        cells = text_cells(report(decks))
+        sinks.sink_csv(cells, f"{path}/{name}", partition_cols=partition_cols, mode="overwrite")
+        landed = sinks.read_csv(spark, f"{path}/{name}", cells.schema)
+        counts.append(landed.groupBy("seasonId").agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "seasonId", "rows"))
+    return reduce(DataFrame.union, counts)
+
+
+def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registered report as CSV; one row per report and season with the rows read back."""
+    return export_reports(spark, default_registry(), canonical_decks(spark, tables_dir), work_dir(spark, "reports-csv"))
+
+
 __all__ = [
-    "DECK_PARTITIONS", "export_decks", "export_decks_csv", "export_decks_parquet", "export_tables_jdbc",
-    "fill_partition_keys", "run_all_reports", "run_reports_on_stored",
+    "DECK_PARTITIONS", "export_decks", "export_decks_csv", "export_decks_parquet", "export_reports",
+    "export_reports_csv", "export_tables_jdbc",
+    "fill_partition_keys", "run_all_reports", "run_reports_on_stored", "text_cells",
 ]

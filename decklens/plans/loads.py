@@ -205,7 +205,11 @@ def split_star(spark: SparkSession, decks: DataFrame) -> dict[str, DataFrame]:
 
 
 def backfill(spark: SparkSession, decks: DataFrame, out_dir: str) -> dict[str, int]:
-    """Check deck ids are unique, then write the five tables; returns rows written per table."""
+    """Check deck ids are unique, then write the five tables; returns rows written per table.
+
+    The decks are written to the work folder first, as the check and each table read them.
+    """
+    decks = materialize(spark, decks, "decks-to-split")
     if M.duplicate_keys(decks, "id").limit(1).count() > 0:
         raise ValueError("deck ids repeat; nothing was written")
     tables = split_star(spark, decks)

@@ -50,14 +50,18 @@ def sink_parquet_partitioned_counted(df: DataFrame, path: str, partition_cols: l
     return int(obs.get["rows"])
 
 
-def sink_csv(df: DataFrame, path: str, header: bool = True) -> None:
+def sink_csv(df: DataFrame, path: str, header: bool = True, partition_cols: list[str] | None = None,
+             mode: str = "errorifexists") -> None:
     """Write CSV in the bulk-load format: text quoted with double quotes, embedded quotes doubled.
 
     Nulls are written as empty fields and empty text as ``""``, so the two
-    read back apart.
+    read back apart. ``partition_cols`` and ``mode`` work as in :func:`sink_parquet`.
     """
+    rows = df.hint("rebalance", *partition_cols) if partition_cols else df
     (
-        df.write.mode("errorifexists")
+        rows.write.mode(mode)
+        .partitionBy(*partition_cols or [])
+        .option("partitionOverwriteMode", "dynamic")
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')

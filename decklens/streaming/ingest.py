@@ -41,7 +41,7 @@ def ingest_page_stream(spark: SparkSession, tables_dir: str, initial_dir: str, o
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stored = initial_dir if batch_id == 0 else _batch_dir(out_dir, batch_id - 1)
-        ingest_pages(spark, batch, stored, _batch_dir(out_dir, batch_id), mode="overwrite")
+        ingest_pages(spark, batch, stored, _batch_dir(out_dir, batch_id), mode="overwrite", page_by_page=True)
 
     run_available(
         lambda: pages.writeStream.foreachBatch(on_batch)

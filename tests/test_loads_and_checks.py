@@ -29,6 +29,7 @@ JOBS = {
     "orphan_keys": checks.orphan_keys,
     "prepare_fetch_window": checks.prepare_fetch_window,
     "test_mode_sample": checks.test_mode_sample,
+    "stored_content_drift": checks.stored_content_drift,
     "archetype_card_stats_maindeck": reports.archetype_card_stats_maindeck,
     "archetype_card_stats_sideboard": reports.archetype_card_stats_sideboard,
     "stored_archetype_win_rate": reports.stored_archetype_win_rate,
@@ -62,6 +63,33 @@ def test_second_load_changes_nothing(spark, medium_dir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
 
 
+def test_every_kind_of_drift_is_found(spark, small_dir):
+    """Tables that were just loaded show no drift; then the test changes one value or line of some decks."""
+    from pyspark.sql import functions as F
+
+    from decklens.operators.maintain import content_drift, flat_decks
+    from decklens.plans.canonical import canonical_decks
+
+    fetched = canonical_decks(spark, small_dir).where("updatedDatetime is not null and size(maindeck) > 1").orderBy("id").limit(6)
+    fetched = spark.createDataFrame(fetched.collect(), fetched.schema)
+    stored = loads.split_star(spark, fetched)
+    lines = {"maindeck": stored["maindecks"], "sideboard": stored["sideboards"]}
+    assert content_drift(stored["decks"], lines, fetched).isEmpty()
+
+    ids = [r.id for r in fetched.orderBy("id").collect()]
+    change = lambda i, column, value: F.when(F.col("id") == ids[i], value).otherwise(F.col(column))
+    main = F.col("maindeck")
+    doubled = F.concat(F.array(main[0], main[0]), F.slice("maindeck", 2, 99))
+    changed = fetched.withColumns({
+        "name": change(0, "name", F.concat("name", F.lit(" "))), "finish": change(1, "finish", F.coalesce(F.col("finish") + 1, F.lit(1))),
+        "maindeck": F.when(F.col("id") == ids[2], F.reverse(main)).when(F.col("id") == ids[3], doubled).otherwise(main),
+        "sideboard": change(4, "sideboard", F.array(F.struct(F.lit(9).alias("n"), F.lit("made-up card").alias("name")))),
+        "updatedDatetime": change(5, "updatedDatetime", F.lit(None)), "wins": change(5, "wins", F.lit(99)),
+    })
+    found = {(r.id, r.columnName) for r in content_drift(stored["decks"], lines, changed).collect()}
+    assert found == {(ids[0], "name"), (ids[1], "finish"), (ids[3], "maindeck"), (ids[4], "sideboard")}
+
+
 def test_backfill_fails_on_repeated_ids(spark, medium_dir):
     from decklens.plans.canonical import normalized_records
     from decklens.session import work_dir

@@ -92,6 +92,63 @@ def test_csv_keeps_quotes_newlines_and_empty_text(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_reports_hold_every_value(spark, small_dir):
+    """Made-up names with commas, quotes and line breaks survive; a rerun replaces only the seasons that it writes."""
+    import json
+
+    from decklens.plans.registry import default_registry
+    from decklens.sources.sinks import read_csv
+
+    decks = canonical_decks(spark, small_dir).where("seasonId <= 3")
+    odd = F.when(F.col("archetypeId") % 2 == 0, F.lit('a "b", c\nd; Æ')).otherwise(F.col("archetypeName"))
+    cards = F.transform("maindeck", lambda e: F.struct(e["n"].alias("n"), F.concat(e["name"], F.lit(' "x",\ny')).alias("name")))
+    decks = decks.withColumns({"archetypeName": odd, "maindeck": cards})
+    path = work_dir(spark, "csv-reports")
+    counted = exports.export_reports(spark, default_registry(), decks, path)
+    by_report = {r.report: r.n for r in counted.groupBy("report").agg(F.sum("rows").alias("n")).collect()}
+    assert set(by_report) == set(default_registry().names())
+    for name, (report, _) in default_registry().reports.items():
+        expected = report(decks)
+        cells = exports.text_cells(expected)
+        back = read_csv(spark, f"{path}/{name}", cells.schema).select(*cells.columns)
+        assert by_report[name] == expected.count()
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, cells.collect())), name
+    board = exports.text_cells(default_registry().reports["average_archetype_deck"][0](decks)).first().maindeck
+    assert all(set(card) == {"name", "n"} for card in json.loads(board))
+    before = {(r.report, r.seasonId): r["rows"] for r in counted.collect()}
+    after = exports.export_reports(spark, default_registry(), decks.where("seasonId = 2 and archetypeId % 2 = 0"), path)
+    after = {(r.report, r.seasonId): r["rows"] for r in after.collect()}
+    assert all((after[key] == n) == (key[1] != 2) for key, n in before.items())
+
+
+def test_export_reports_csv_counts_each_season(spark, small_dir):
+    from decklens.plans import reports
+
+    counted = {(r.report, r.seasonId): r["rows"] for r in exports.export_reports_csv(spark, small_dir).collect()}
+    for report in (reports.archetype_win_rate, reports.average_archetype_deck):
+        for season in report(spark, small_dir).groupBy("seasonId").count().collect():
+            assert counted[(report.__name__, season.seasonId)] == season["count"]
+
+
+def test_batches_of_any_size_leave_the_version_landed_first(spark):
+    """Made-up pages whose decks share their greatest update time, or have none, loaded one by one and all at once."""
+    import json
+
+    from decklens.operators.maintain import changed_rows, upsert
+
+    deck = lambda id, updated, name: {"id": id, "personId": 1, "seasonId": 1, "createdDate": 5, "updatedDate": updated, "name": name}
+    bodies = [[deck(1, 9, "first"), deck(2, None, "old"), deck(3, 5, "older")], [deck(1, 9, "second"), deck(2, None, "new")],
+              [deck(1, 8, "third"), deck(3, 7, "newer")], [deck(3, 7, "late")]]
+    rows = spark.createDataFrame([(i, json.dumps({"objects": b})) for i, b in enumerate(bodies)], "page_id long, body string").selectExpr(
+        "page_id", "timestamp'2024-01-01' + make_interval(0, 0, 0, 0, 0, page_id div 2) as fetched_at", "1L as season_id", "0 as page", "body")
+    named = lambda decks: {r.id: r.name for r in decks.collect()}
+    kept = pages.page_batch(rows.where("page_id = 0"), page_by_page=True)[0]
+    for page in (1, 2, 3):
+        batch = pages.page_batch(rows.where(F.col("page_id") == page), page_by_page=True)[0]
+        kept = upsert(kept, changed_rows(batch, kept))
+    assert named(kept) == named(pages.page_batch(rows, page_by_page=True)[0]) == {1: "first", 2: "new", 3: "newer"}
+
+
 def test_registry_rejects_duplicate_names():
     registry = ReportRegistry()
     registry.register("a")(lambda d: d)
