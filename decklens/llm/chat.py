@@ -54,13 +54,14 @@ def format_conversations(turns: DataFrame) -> DataFrame:
                           F.filter(F.col("turns.example"), lambda e: e.isNotNull()).alias("examples"))
 
 
-def write_out(conversations: DataFrame) -> DataFrame:
-    """One row per example: ``conv_id, example, context, reply``; the reply alone is trainable.
+def write_out(conversations: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per example: ``conv_id, example, context, reply`` and the columns in ``keep``; the reply alone is trainable.
 
-    The context ends with the mark that opens the reply's turn.
+    The context ends with the mark that opens the reply's turn. A conversation without a reply has one row, in which
+    ``example``, ``context`` and ``reply`` are null.
     """
-    rows = conversations.select("conv_id", "formatted", F.posexplode("examples").alias("example", "at"))
-    return rows.select("conv_id", "example", F.expr("substring(formatted, 1, int(at.reply_start))").alias("context"),
+    rows = conversations.select("conv_id", *keep or [], "formatted", F.posexplode_outer("examples").alias("example", "at"))
+    return rows.select("conv_id", *keep or [], "example", F.expr("substring(formatted, 1, int(at.reply_start))").alias("context"),
                        F.expr("substring(formatted, int(at.reply_start) + 1, int(at.reply_end - at.reply_start))").alias("reply"))
 
 
@@ -71,10 +72,3 @@ def read_back(formatted: Column) -> Column:
     text = lambda part: F.substring(part, F.length(role(part)) + 2, F.length(part) - F.length(role(part)) - 1 - len(END))
     return F.transform(parts, lambda part: F.struct(
         unescaped(F.replace(role(part), F.lit(LINE_END), F.lit("\n"))).alias("role"), unescaped(text(part)).alias("text")))
-
-
-def trained_text(formatted: Column, examples: Column) -> Column:
-    """All replies under the loss mask, unescaped, in order and with nothing between."""
-    replies = F.transform(examples, lambda e: unescaped(
-        F.substring(formatted, (e["reply_start"] + 1).cast("int"), (e["reply_end"] - e["reply_start"]).cast("int"))))
-    return F.array_join(replies, "")

@@ -4,15 +4,18 @@ A small tree builder follows the rules by which HTML leaves tags out (a new
 paragraph ends the one before, a cell ends a cell, a missing row begins by
 itself) and skips what is not shown. What it opens and closes drives the layout:
 blocks stand on lines of their own, paragraphs and headings between empty lines,
-list items behind a mark, and the cells of a table in aligned columns. All
-visible text is kept, menus and footers too.
+list items behind a mark, and the cells of a table in aligned columns, also where
+cells span several columns or rows. All visible text is kept, menus and footers too.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,8 +40,14 @@ ENDS = {
 }
 _PARAGRAPH_ENDS = ({"p"}, {"td", "th", "caption", "table", "button", "object"})
 _SCOPE = frozenset({"table", "td", "th"})
-#: Cells wider than this are not waited for by the columns after them.
-WIDEST = 40
+#: End tags that also end what is open in a cell or an inner table.
+_THROUGH = frozenset("table tr tbody thead tfoot body html".split())
+#: Controls that stand in a line of text but apart from the words around them.
+APART = frozenset("button textarea select".split())
+#: A column is as wide as its widest line, unless aligning it takes more spaces than this many times the table's text.
+MOST_PADDING = 10
+#: The greatest span of a cell that HTML allows, over columns and over rows.
+MOST_ACROSS, MOST_DOWN = 1000, 65534
 
 _GAP = r"[ \t\n\r\f]"
 #: An attribute's name and its value in double quotes, in single quotes or without; a quote opens a value right after = only.
@@ -47,18 +56,46 @@ _ATTRIBUTE = (
 _ATTRIBUTES = re.compile(_ATTRIBUTE)
 _TAG = re.compile(r"<(/?)([a-zA-Z][^ \t\n\r\f/>]*+)((?:[ \t\n\r\f/]++|" + re.sub(r"\((?=[\[\\])", "(?:", _ATTRIBUTE) + r")*+)>")
 _MAY_HIDE = re.compile("hidden|style", re.I)
-_UNSHOWN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_UNSHOWN = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
+_NUMBER = re.compile(r"[ \t\n\r\f]*\+?([0-9]+)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
-def _hides(attributes: str) -> bool:
-    """Whether a tag's attributes keep its element from being shown; of attributes with one name the first counts."""
-    if not _MAY_HIDE.search(attributes):
-        return False
+def _values(attributes: str) -> dict[str, str]:
+    """A tag's attributes; of those with one name the first counts."""
     values: dict[str, str] = {}
     for name, *value in _ATTRIBUTES.findall(attributes):
-        values.setdefault(name.lower(), "".join(value))
-    return "hidden" in values or bool(_UNSHOWN.search(unescape(values.get("style", ""))))
+        values.setdefault(name.lower(), unescape("".join(value)))
+    return values
+
+
+def _shown(attributes: str, veiled: bool) -> tuple[bool, bool]:
+    """Whether a tag's attributes take its element away, and whether its text is invisible, given that of the text around it.
+
+    What is inside an invisible element can be made visible again; what is inside an element that was taken away can't.
+    """
+    if not _MAY_HIDE.search(attributes):
+        return False, veiled
+    values = _values(attributes)
+    style = values.get("style", "")
+    stated = _VISIBILITY.findall(style)
+    return "hidden" in values or bool(_UNSHOWN.search(style)), stated[-1].lower() != "visible" if stated else veiled
+
+
+class Cell(NamedTuple):
+    text: str
+    across: int = 1
+    down: int = 1
+
+
+def _spans(attributes: str) -> tuple[int, int]:
+    """How many columns and rows a cell takes; 0 rows means all that follow."""
+    if "span" not in attributes.lower():
+        return 1, 1
+    values = _values(attributes)
+    stated = lambda name: int(number[1][:6]) if (number := _NUMBER.match(values.get(name, ""))) else 1
+    return min(stated("colspan") or 1, MOST_ACROSS), min(stated("rowspan") or MOST_DOWN, MOST_DOWN)
 
 
 class _Flow:
@@ -96,6 +133,9 @@ class _Flow:
         self.write(words.rstrip(" "))
 
     def exact(self, text: str) -> None:
+        if self.space and self.line and text:
+            self.line.append(" ")
+        self.space = False
         for i, line in enumerate(text.split("\n")):
             if i:
                 if not self.line:
@@ -109,35 +149,84 @@ class _Flow:
         return "\n".join(self.lines)
 
 
-def _laid_out(rows: list[list[str]]) -> list[str]:
+def _placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Per row, the first column, the column after the last one, and the lines of every cell.
+
+    A cell goes to the next column that no cell from a row above reaches into.
+    """
+    placed, reaching = [], []  # reaching: first column, column after the last, first row below
+    for r, row in enumerate(rows):
+        at, passed, cells, starting = 0, 0, [], []
+        reaching = [span for span in reaching if span[2] > r]
+        for cell in row:
+            while passed < len(reaching) and reaching[passed][0] <= at:
+                at = max(at, reaching[passed][1])
+                passed += 1
+            cells.append((at, at + cell.across, cell.text.split("\n")))
+            if cell.down > 1:
+                starting.append((at, at + cell.across, r + cell.down))
+            at += cell.across
+        reaching = sorted(reaching + starting) if starting else reaching
+        placed.append(cells)
+    return placed
+
+
+def _width(lengths: list[int], most: int) -> int:
+    """The greatest of ``lengths`` to which all shorter ones can be filled up with ``most`` spaces."""
+    width = total = 0
+    for i, length in enumerate(sorted(lengths)):
+        if length * i - total > most:
+            break
+        width, total = length, total + length
+    return width
+
+
+def _laid_out(rows: list[list[Cell]]) -> list[str]:
     """Rows of cells as lines with aligned columns, two spaces apart."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        widths.extend([0] * (len(row) - len(widths)))
-        for i, cell in enumerate(row):
-            widths[i] = max([widths[i], *(len(line) for line in cell if len(line) <= WIDEST)])
+    placed = _placed(rows)
+    # Columns in which no cell begins take no room.
+    number = {column: i for i, column in enumerate(sorted({cell[0] for row in placed for cell in row}))}
+    ends = sorted(number)
+    ending = defaultdict(list)
+    for row in placed:
+        for first, after, lines in row:
+            ending[bisect_left(ends, after) - 1].append((number[first], lines))
+    most = MOST_PADDING * sum(len(cell.text) for row in rows for cell in row)
+    starts = [0]
+    for i in range(len(number)):
+        lengths = [len(line) - (starts[i] - starts[first]) for first, lines in ending[i] for line in lines]
+        starts.append(starts[i] + max(0, _width([n for n in lengths if n > 0], most)) + 2)
     out = []
-    for row in cells:
-        for k in range(max(map(len, row), default=0)):
-            out.append("  ".join((cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip(" "))
+    for row in placed:
+        for k in range(max((len(lines) for *_, lines in row), default=0)):
+            line, length = [], 0
+            for first, _, lines in row:
+                if k < len(lines) and lines[k]:
+                    gap = max(starts[number[first]] - length, 2 if length else 0)
+                    line += [" " * gap, lines[k]]
+                    length += gap + len(lines[k])
+            out.append("".join(line).rstrip(" "))
     return out
 
 
 class _Page:
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []  # tag and whether it hides its content
+        self.open: list[tuple[str, bool, bool]] = []  # tag, whether it takes its content away, whether text before it is invisible
+        self.places: dict[str, list[int]] = defaultdict(list)  # where each tag stands among the open ones
         self.flows = [_Flow()]
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[Cell]]] = []
+        self.spans: list[tuple[int, int]] = []  # of the open cells
         self.lists: list[int | None] = []  # the next number, or None for marks
         self.unseen = self.exact = 0
+        self.veiled = False
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS and tag not in ("option", "tr"):
             self._end_open(*_PARAGRAPH_ENDS)
         if tag in ENDS:
             self._end_open(*ENDS[tag])
-        hides = tag in UNSEEN or _hides(attributes)
+        hides, veiled = _shown(attributes, self.veiled)
+        hides |= tag in UNSEEN
         if tag in VOID:
             if not (self.unseen or hides) and tag in ("br", "hr"):
                 flow = self.flows[-1]
@@ -145,13 +234,16 @@ class _Page:
                     flow.gap += bool(flow.lines) and flow.gap < 1
                 flow.end_line(0)
             return
-        self.open.append((tag, hides))
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, hides, self.veiled))
+        self.veiled = veiled
         self.unseen += hides
         if self.unseen:
             return
         flow = self.flows[-1]
         if tag in BLOCKS:
             flow.end_line(BLOCKS[tag] and not (tag in ("ul", "ol") and self.lists))
+        flow.space |= tag in APART and bool(flow.line)
         self.exact += tag in ("pre", "xmp", "textarea")
         if tag in ("ul", "ol", "menu"):
             self.lists.append(1 if tag == "ol" else None)
@@ -167,29 +259,31 @@ class _Page:
             self.tables[-1].append([])
         elif tag in ("td", "th") and self.tables:
             self.flows.append(_Flow())
+            self.spans.append(_spans(attributes))
 
     def end(self, tag: str) -> None:
         if tag == "br":
             return self.start("br", "")
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                while len(self.open) > i:
-                    self._close()
-                return
-            if self.open[i][0] in _SCOPE and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                return
+        at = self._last({tag})
+        if at >= 0 and (tag in _THROUGH or at >= self._last(_SCOPE)):
+            self._close_from(at)
+
+    def _last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of these tags, or -1."""
+        return max(self.places[tag][-1] if self.places[tag] else -1 for tag in tags)
 
     def _end_open(self, ends: set[str], within: set[str]) -> None:
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[i][0] in ends:
-                while len(self.open) > i:
-                    self._close()
-                return
-            if self.open[i][0] in within:
-                return
+        at = self._last(ends)
+        if at > self._last(within):
+            self._close_from(at)
+
+    def _close_from(self, at: int) -> None:
+        while len(self.open) > at:
+            self._close()
 
     def _close(self) -> None:
-        tag, hides = self.open.pop()
+        tag, hides, self.veiled = self.open.pop()
+        self.places[tag].pop()
         if self.unseen:
             self.unseen -= hides
             return
@@ -197,12 +291,13 @@ class _Page:
             cell = self.flows.pop().text()
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.tables[-1][-1].append(cell)
+            self.tables[-1][-1].append(Cell(cell, *self.spans.pop()))
             return
         flow = self.flows[-1]
         if tag in BLOCKS:
             flow.end_line(BLOCKS[tag] and not (tag in ("ul", "ol") and len(self.lists) > 1))
         self.exact -= tag in ("pre", "xmp", "textarea")
+        flow.space |= tag in APART and bool(flow.line)
         if tag in ("ul", "ol", "menu"):
             self.lists.pop()
             flow.indent -= 1
@@ -214,7 +309,7 @@ class _Page:
                 flow.end_line(0)
 
     def text(self, text: str) -> None:
-        if text and not self.unseen:
+        if text and not self.unseen and not self.veiled:
             text = unescape(text) if "&" in text else text
             (self.flows[-1].exact if self.exact else self.flows[-1].flowing)(text)
 
@@ -267,7 +362,10 @@ def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``text``, the visible text of ``html``, in place of ``html`` (and of an earlier ``text``)."""
+    """``pages`` with ``text``, the visible text of ``html``, in place of ``html`` (and of an earlier ``text``).
+
+    Repeated rows stay, and so do all other columns. A null or empty page has an empty text.
+    """
     pages = pages.drop("text")
     schema = pages.drop("html").schema.add("text", "string")
     return pages.mapInArrow(_render, schema)

@@ -44,14 +44,21 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def formatted_chats(turns: DataFrame) -> DataFrame:
-    """What the formatted conversations read back to: their turns, and the text that is trained on."""
+    """What the formatted conversations read back to: their turns, and the text that is trained on.
+
+    The latter is put together from the examples, one row per assistant reply.
+    """
     formatted = chat.format_conversations(turns)
     turn_text = F.transform(chat.read_back(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    read = formatted.select("conv_id", turn_text.alias("turns"), chat.trained_text(F.col("formatted"), F.col("examples")).alias("trained"),
-                            F.length("formatted").cast("long").alias("formatted_chars"), F.size("examples").alias("n_examples"))
-    return read.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars", "n_examples")
+    read = formatted.select("conv_id", "formatted", "examples", turn_text.alias("turns"))
+    read = read.select("conv_id", "formatted", "examples", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+    whole = ["n_turns", "turns_sha256", "formatted_chars"]
+    examples = chat.write_out(read, whole).select("conv_id", *whole, F.struct("example", chat.unescaped(F.col("reply")).alias("reply")).alias("e"))
+    trained = examples.groupBy("conv_id").agg(*(F.first(c).alias(c) for c in whole), F.count("e.example").alias("n_examples"),
+                                              F.array_join(F.array_sort(F.collect_list("e"))["reply"], "").alias("trained"))
+    return trained.select("conv_id", "n_turns", "turns_sha256", F.length("trained").cast("long").alias("loss_chars"),
+                          F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars", "n_examples")
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ cutoffs are chosen from fixed lists with labelled documents: for each stratum
 strictest whether the share of good documents above it is less than ``RISK``, up to
 the first that fails. The last certified cutoff is used. As each sequence ends at its
 first failure, ``ERROR`` is divided by the number of sequences only, and the
-probability that any certified cutoff is wrong is at most ``ERROR``.
+probability that any cutoff in use is wrong is at most ``ERROR``.
 
 A stratum with too few good documents for that uses cutoffs certified on all strata
 together, as far as its own good documents speak for them: no more than ``RISK`` of
-them lie above, and a share of ``STRATUM_RISK`` can be ruled out. Where that fails
-too, as in a language without labels, the rule rejects nothing.
+them lie above, and a share of ``STRATUM_RISK`` is ruled out by the same kind of tests,
+for which ``SHARED_PART`` of ``ERROR`` is set aside. Where that fails too, as in a language without labels, the rule rejects nothing.
 
 Everything is DataFrame expressions.
 """
@@ -34,7 +34,9 @@ WINDOW = 5
 #: Greatest share of a stratum's good documents that one rule may reject, and the probability that any rule rejects more.
 RISK, ERROR = 0.002, 0.05
 #: Share of a stratum's good documents that must be ruled out before it uses a cutoff certified on all strata together.
-STRATUM_RISK = 0.02
+STRATUM_RISK = 0.03
+#: Part of ``ERROR`` that is kept for these tests.
+SHARED_PART = 0.1
 
 #: What each rule measures (more is worse), and the cutoffs it may get.
 RULES: dict[str, tuple[Callable[[], Column], list[float]]] = {
@@ -119,9 +121,9 @@ def certified_cutoffs(good: DataFrame, strata: Column) -> DataFrame:
     tried = tried.withColumn("rejected", F.aggregate(
         F.filter("levels", lambda x: x["level"] > F.col("place")), F.lit(0).cast("long"), lambda a, x: a + x["n"]))
     # A stricter cutoff never rejects fewer, so the certified ones are those before the first failure.
-    tried = tried.withColumn("certified", binomial_tail(F.col("rejected"), F.col("n"), RISK) <= ERROR / F.col("sequences"))
+    tried = tried.withColumn("certified", binomial_tail(F.col("rejected"), F.col("n"), RISK) <= (1 - SHARED_PART) * ERROR / F.col("sequences"))
     everywhere = F.min(F.when(F.col("pooled") & F.col("certified"), F.col("cutoff"))).over(Window.partitionBy("rule"))
-    borne_out = (F.col("rejected") <= RISK * F.col("n")) & (binomial_tail(F.col("rejected"), F.col("n"), STRATUM_RISK) <= ERROR)
+    borne_out = (F.col("rejected") <= RISK * F.col("n")) & (binomial_tail(F.col("rejected"), F.col("n"), STRATUM_RISK) <= SHARED_PART * ERROR / F.col("sequences"))
     tried = tried.withColumn("shared", (F.col("cutoff") >= everywhere) & borne_out).where("not pooled and (certified or shared)")
     least = lambda rule, kind: F.min(F.when((F.col("rule") == rule) & F.col(kind), F.col("cutoff")))
     return tried.groupBy("stratum").agg(*(F.coalesce(least(rule, "certified"), least(rule, "shared")).alias(f"{rule}_cutoff") for rule in RULES))
@@ -130,8 +132,8 @@ def certified_cutoffs(good: DataFrame, strata: Column) -> DataFrame:
 def judge_quality(spark: SparkSession, documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """Counts and verdict for every row of ``documents(doc_id, text, <stratum>)``.
 
-    Returns ``doc_id``, the counts of ``measures``, ``base_failed``, ``rejected_by``
-    (the rules whose cutoff it exceeds) and ``kept``. ``labels(doc_id, quality)`` tells
+    Returns ``doc_id``, the counts of ``measures``, ``base_failed``, ``kept`` and
+    ``rejected_by`` (the rules whose cutoff it exceeds). Repeated rows are judged each; other columns are left out. ``labels(doc_id, quality)`` tells
     good documents (quality 1); without labels only the fixed rule rejects. A null
     text has no words. A missing stratum is one of its own.
     """
@@ -146,5 +148,5 @@ def judge_quality(spark: SparkSession, documents: DataFrame, labels: DataFrame,
     judged = counted.join(cutoffs, F.col("stratum").eqNullSafe(F.col("_of")), "left")
     exceeded = [F.when(measure() > F.col(f"{rule}_cutoff"), F.lit(rule)) for rule, (measure, _) in RULES.items()]
     judged = judged.withColumn("rejected_by", F.array_compact(F.array(*exceeded)))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "rejected_by",
-                         (~F.col("base_failed") & (F.size("rejected_by") == 0)).alias("kept"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")

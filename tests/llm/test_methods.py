@@ -155,12 +155,26 @@ def test_automata_tell_formats_apart():
     ("<a title=it's>one</a> two <a title=it's>three</a>", "one two three"), ('<a href="x"">link</a> text', "link text"),
     ('<p title="the hidden garden">shown</p><p data-x="display:none">too</p>', "shown\n\ntoo"), ("<a href=>b</a> c", "b c"),
     ('<b title="a > b" HIDDEN>no</b><b style = "color:red;visibility:hidden">no</b><b class=hidden/>yes<b hidden=>no</b>', "yes"), ('a<b title="cut>b', "a"),
+    ("<table><tr><td><ul><li>a" + "<b>" * 300 + "<li>b</ul><td>second" + "<b>" * 300 + "<td>third</table>", "- a  second  third\n- b"),
+    ("<table><tr><td>" + "x" * 60 + "<td>1<tr><td>y<td>2</table>", "x" * 60 + "  1\ny" + " " * 61 + "2"),
+    ("<table><tr><th colspan=2>name<th>age<tr><td>Ada<td>Byron<td>36</table>", "name        age\nAda  Byron  36"),
+    ("<table><tr><td rowspan=2>both<td>1<tr><td>2<tr><td>one<td>3</table>", "both  1\n      2\none   3"),
+    ("<table><tr><td rowspan=0>all<td colspan=99999>1<tr><td>2<td>3</table>", "all  1\n     2  3"),
+    ("<table><tr><td colspan=2>a long heading<td>x<tr><td>1<td>2<td>3</table>", "a long heading  x\n1  2            3"),
+    ("<p style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no</p>end", "yes\n\nend"),
+    ("<button>Go</button><textarea>a</textarea>b", "Go a b"),
     ("<title>t</title><nav>menu</nav>main<footer>foot</footer>", "menu\nmain\nfoot"),
 ])
 def test_visible_text(html, text):
     assert html_text.visible_text(html) == text
 
 
+def test_one_long_cell_does_not_widen_a_large_table():
+    page = "<table>" + "<tr><td>k<td>v" * 3000 + "<tr><td>" + "long " * 20000 + "<td>v</table>"
+    text = html_text.visible_text(page)
+    assert len(text) < 12 * len(page) and text.startswith("k  v\nk  v\n") and text.count("long") == 20000
+
+
 def test_held_out_is_the_quarter_by_checksum(spark):
     import zlib
 
