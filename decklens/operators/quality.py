@@ -33,7 +33,7 @@ def validate_records(raw: DataFrame) -> DataFrame:
         _check("personId", F.col("personId").isNull(), F.col("personId")),
         _check("sourceName", F.col("sourceName").isNotNull() & ~F.col("sourceName").isin(list(SOURCES)),
                F.col("sourceName")),
-        _check("omw", F.col("omw").isNotNull() & (F.col("omw") != "") & ~F.col("omw").rlike("^[0-9]+%$"),
+        _check("omw", F.col("omw").isNotNull() & (F.col("omw") != "") & ~F.col("omw").rlike(r"^[0-9]+%\z"),
                F.col("omw")),
     )
     return (
@@ -116,7 +116,7 @@ def deck_version_history(raw: DataFrame) -> DataFrame:
 def late_arrivals_by_day(raw: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC fetch date: rows landed, rows landed late, and stale re-fetches of older versions."""
     reference = F.coalesce(F.greatest("createdDate", "updatedDate"), F.col("createdDate"))
-    late = (F.unix_seconds("fetchedAt") - reference) > late_after
+    late = (F.unix_micros("fetchedAt") - reference * 1_000_000) > late_after * 1_000_000
     per_fetch = raw.groupBy("id", "updatedDate", "fetchedAt", late.alias("_late")).agg(
         F.count(F.lit(1)).alias("_rows")
     )
@@ -188,7 +188,7 @@ def person_name_variants(raw: DataFrame, people: DataFrame) -> DataFrame:
     latest_key = F.struct((-F.unix_micros("fetchedAt")).alias("t"), F.col("person").alias("p"))
     variants = rows.groupBy("personId").agg(
         F.count_distinct("person").alias("handles"),
-        F.count_distinct(F.lower(F.trim("person"))).alias("foldedHandles"),
+        F.count_distinct(F.lower(F.regexp_replace("person", r"^\s+|\s+$", ""))).alias("foldedHandles"),
         F.min_by(F.when(named, F.col("person")), F.when(named, latest_key)).alias("latestHandle"),
     )
     stored = people.select(F.col("id").alias("personId"), F.col("name").alias("storedName"))

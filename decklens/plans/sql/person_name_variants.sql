@@ -1,6 +1,6 @@
 WITH r AS (SELECT * FROM deck_records WHERE personId IS NOT NULL),
 v AS (
-  SELECT personId, count(DISTINCT person) AS handles, count(DISTINCT lower(trim(person))) AS foldedHandles
+  SELECT personId, count(DISTINCT person) AS handles, count(DISTINCT lower(regexp_replace(person, '^\s+|\s+$', '', 'g'))) AS foldedHandles
   FROM r GROUP BY personId
 ),
 l AS (

@@ -89,7 +89,7 @@ def late_arrivals_stream(raw: DataFrame, out_dir: str, checkpoint: str, late_aft
         F.unix_micros("fetchedAt").alias("fetched"),
         "updatedDate",
         utc_date("fetchedAt").alias("fetchDate"),
-        ((F.unix_seconds("fetchedAt") - reference) > late_after).alias("late"),
+        ((F.unix_micros("fetchedAt") - reference * 1_000_000) > late_after * 1_000_000).alias("late"),
     )
     counted = rows.groupBy("id").applyInPandasWithState(
         _stale_counts, STALE_OUTPUT, STALE_STATE, "append", GroupStateTimeout.NoTimeout

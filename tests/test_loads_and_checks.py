@@ -63,6 +63,19 @@ def test_second_load_changes_nothing(spark, medium_dir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
 
 
+def test_checks_are_exact_to_the_character_and_microsecond(spark):
+    from decklens.operators import quality as Q
+
+    # Made-up records: a percentage with a line end, a handle with a tab, and fetches 7 days after the update, one of them half a second later.
+    raw = spark.sql("""
+        SELECT 1L AS id, 1L AS personId, *, 'League' AS sourceName, 0L AS createdDate, cast(NULL AS bigint) AS updatedDate
+        FROM VALUES ('67%\\n', 'Ann', timestamp_micros(604800500000)), ('67%', 'ann\\t', timestamp_micros(604800000000)) AS t(omw, person, fetchedAt)""")
+    assert [r.value for r in Q.validate_records(raw).collect()] == ["67%\n"]
+    assert Q.late_arrivals_by_day(raw).first().lateRows == 1
+    names = Q.person_name_variants(raw, spark.createDataFrame([(1, "Ann")], "id bigint, name string")).first()
+    assert (names.handles, names.foldedHandles) == (2, 1)
+
+
 def test_every_kind_of_drift_is_found(spark, small_dir):
     """Tables that were just loaded show no drift; then the test changes one value or line of some decks."""
     from pyspark.sql import functions as F
