@@ -26,7 +26,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from decklens.functions import date_key, ntz_literal, ratio, smoothed_rate, to_epoch_seconds
+from decklens.functions import date_key, net_wins, ntz_literal, ratio, smoothed_rate, to_epoch_seconds
 from decklens.operators.rollup import rollup_additive, with_both
 from decklens.schema import GROUP
 
@@ -292,7 +292,7 @@ def average_archetype_deck(decks: DataFrame, **kw) -> DataFrame:
 
 def average_net_wins_archetype_deck(decks: DataFrame, **kw) -> DataFrame:
     """Consensus 60 + 15 list weighting each deck by ``max(wins - losses, 0)``."""
-    return consensus_deck(decks, F.greatest(F.col("wins") - F.col("losses"), F.lit(0)), **kw)
+    return consensus_deck(decks, net_wins(), **kw)
 
 
 def consensus_deck_uniform(decks: DataFrame, **kw) -> DataFrame:

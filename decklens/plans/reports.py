@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from decklens.operators import reports as R
 from decklens.operators.maintain import rebuild_canonical
 from decklens.plans.canonical import canonical_decks, normalized_records
-from decklens.schema import GROUP
+from decklens.schema import BOARDS, GROUP
 from decklens.sources.tables import read_table
 
 # Canonical columns each family of reports reads.
@@ -110,5 +110,9 @@ def stored_archetype_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stored_average_archetype_deck(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The matches-weighted consensus list over the stored tables."""
-    return R.average_archetype_deck(_stored_canonical(spark, tables_dir))
+    """The matches-weighted consensus list over the stored tables, whose board lines are read as they are."""
+    names = read_table(spark, tables_dir, "archetypes").where("archetype is not null")
+    names = names.select(F.col("id").alias("archetypeId"), F.col("archetype").alias("archetypeName"))
+    lines = {f"{board}_lines": read_table(spark, tables_dir, table).select(F.col("deckId").alias("id"), F.col("n").cast("int").alias("n"), "name")
+             for board, (table, _) in BOARDS.items()}
+    return R.average_archetype_deck(read_table(spark, tables_dir, "decks").join(names, "archetypeId"), **lines)
