@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from decklens.functions import utc_date
 from decklens.operators.quality import LATE_AFTER_SECONDS, validate_records
 from decklens.sources.pages import page_audit, with_parsed
-from decklens.streaming.common import BATCH, run_available, write_batch_partition
+from decklens.streaming.common import BATCH, committed, run_available, write_batch_partition
 
-# Per deck id: the latest fetch time seen, the greatest update time among rows
-# fetched strictly before it, and the greatest update time at it.
-STALE_STATE = "lastFetched long, maxBefore long, maxAtLast long"
-STALE_OUTPUT = "fetchDate date, rows long, lateRows long, staleRows long"
+#: What is known of a deck's latest fetch: its time, the greatest update time in it, and the greatest one fetched strictly before it.
+NEWEST = "newest struct<fetched:bigint,updatedDate:bigint,earlier:bigint>"
+#: Micro-batches between two snapshots of the latest fetches.
+SNAPSHOT_EVERY = 50
 
 
 def quarantine_stream(records: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -33,55 +29,39 @@ def quarantine_stream(records: DataFrame, out_dir: str, checkpoint: str) -> None
     )
 
 
-def _max(*values):
-    present = [v for v in values if v is not None and not pd.isna(v)]
-    return max(present) if present else None
+def _newest_fetches(spark: SparkSession, log_dir: str, snapshots: str, batch_id: int) -> DataFrame:
+    """``id, newest`` after all micro-batches before ``batch_id``: the last snapshot and what was logged since."""
+    last = (batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    taken = next((i for i in range(last, 0, -SNAPSHOT_EVERY) if committed(spark, f"{snapshots}/{i}")), 0)
+    log = spark.read.schema(f"id bigint, {NEWEST}, {BATCH} bigint").parquet(log_dir)
+    known = log.where((F.col(BATCH) < batch_id) & (F.col(BATCH) >= taken)).select("id", "newest")
+    if taken:
+        known = known.union(spark.read.schema(f"id bigint, {NEWEST}").parquet(f"{snapshots}/{taken}"))
+    return known.groupBy("id").agg(F.max("newest").alias("newest"))
 
 
-def _stale_counts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flag rows of one deck id that are older than a version fetched strictly before them.
+def count_arrivals(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows, late rows and stale rows per deck and fetch date, with the deck's ``newest`` fetch on that date.
 
-    Rows arrive in fetch order across micro-batches; rows sharing a fetch time
-    may be split between two micro-batches, so the state keeps the greatest
-    update time before the latest fetch time apart from the one at it. Within
-    a micro-batch the greatest earlier update time is a running maximum over
-    the per-fetch-time maxima, computed column-wise.
+    A row is stale if it is older than a version of its deck that was fetched strictly before it, be it one of ``rows`` or one
+    ``known`` from micro-batches before. Rows that share a fetch time may be split between two micro-batches, so the greatest
+    update time at the latest fetch is kept apart from the one before it.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows["updatedDate"] = rows["updatedDate"].astype("float64")
-    last, before, at_last = state.get if state.exists else (None, None, None)
-    per_fetch = rows.groupby("fetched", sort=True)["updatedDate"].max()
-    # A fetch time whose versions are all null leaves the running maximum as it was.
-    earlier_in_batch = per_fetch.cummax().ffill().shift(1)
-    fetched = rows["fetched"]
-    if last is None:
-        carried = pd.Series(float("nan"), index=rows.index)
-    else:
-        # Rows after the stored latest fetch time also follow the versions fetched at it.
-        carried = fetched.gt(last).map({True: _max(before, at_last), False: before}).astype("float64")
-    prior = pd.concat([fetched.map(earlier_in_batch), carried], axis=1).max(axis=1)
-    stale = rows["updatedDate"].notna() & prior.notna() & (rows["updatedDate"] < prior)
-
-    newest = int(per_fetch.index.max())
-    latest = newest if last is None else max(int(last), newest)
-    state_before = [before] if last is not None and latest == last else [before, at_last]
-    batch_before = per_fetch[per_fetch.index < latest].max() if (per_fetch.index < latest).any() else None
-    new_before = _max(*state_before, batch_before)
-    new_at_last = _max(at_last if last is not None and latest == last else None,
-                       per_fetch.get(latest) if latest in per_fetch.index else None)
-    state.update((latest, None if new_before is None else int(new_before),
-                  None if new_at_last is None else int(new_at_last)))
-    flags = pd.DataFrame({"fetchDate": rows["fetchDate"], "late": rows["late"], "stale": stale})
-    counts = flags.groupby("fetchDate").agg(rows=("late", "size"), lateRows=("late", "sum"), staleRows=("stale", "sum"))
-    yield counts.reset_index().astype({"rows": "int64", "lateRows": "int64", "staleRows": "int64"})
+    before = Window.partitionBy("id").orderBy("fetched").rangeBetween(Window.unboundedPreceding, -1)
+    later = F.col("fetched") > F.col("newest.fetched")
+    carried = F.greatest("newest.earlier", F.when(later, F.col("newest.updatedDate")))
+    rows = rows.join(known, "id", "left").withColumn("earlier", F.greatest(F.max("updatedDate").over(before), carried))
+    return rows.groupBy("id", "fetchDate").agg(
+        F.count("*").alias("rows"), F.count_if("late").alias("lateRows"), F.count_if(F.col("updatedDate") < F.col("earlier")).alias("staleRows"),
+        F.max(F.struct("fetched", "updatedDate", "earlier")).alias("newest"))
 
 
 def late_arrivals_stream(raw: DataFrame, out_dir: str, checkpoint: str, late_after: int = LATE_AFTER_SECONDS) -> None:
-    """Count rows, late rows and stale rows per fetch date as records arrive.
+    """Count rows, late rows and stale rows per fetch date as records arrive, in the order of their fetch times.
 
-    Staleness needs the history of each deck id across micro-batches, kept as
-    per-id state; each micro-batch adds its counts to a log partitioned by
-    batch id.
+    Each micro-batch writes its counts per deck and fetch date to a log partitioned by batch id. They come with the latest
+    fetch of each deck, against which later micro-batches judge staleness. A replayed micro-batch reads only those before it and
+    writes its own partition again.
     """
     reference = F.coalesce(F.greatest("createdDate", "updatedDate"), F.col("createdDate"))
     rows = raw.select(
@@ -91,16 +71,17 @@ def late_arrivals_stream(raw: DataFrame, out_dir: str, checkpoint: str, late_aft
         utc_date("fetchedAt").alias("fetchDate"),
         ((F.unix_micros("fetchedAt") - reference * 1_000_000) > late_after * 1_000_000).alias("late"),
     )
-    counted = rows.groupBy("id").applyInPandasWithState(
-        _stale_counts, STALE_OUTPUT, STALE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    snapshots = f"{out_dir.rstrip('/')}-newest"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("fetchDate").agg(*[F.sum(c).alias(c) for c in ("rows", "lateRows", "staleRows")])
-        write_batch_partition(totals, out_dir, batch_id)
+        spark = batch.sparkSession
+        known = _newest_fetches(spark, out_dir, snapshots, batch_id) if batch_id else spark.createDataFrame([], f"id bigint, {NEWEST}")
+        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+            known.write.mode("overwrite").parquet(f"{snapshots}/{batch_id}")
+        write_batch_partition(count_arrivals(batch, known), out_dir, batch_id)
 
     run_available(
-        lambda: counted.writeStream.outputMode("append")
+        lambda: rows.writeStream.outputMode("append")
         .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -130,3 +130,20 @@ def test_a_season_that_loses_its_last_deck_leaves_the_report(spark, tmp_path):
     expected = R.archetype_win_rate(C.read_current(spark, out, WIN_RATE_COLUMNS)).select(*streams.WIN_RATE_OUTPUT)
     assert sorted(report.collect()) == sorted(expected.collect())
     assert {r.seasonId for r in report.collect()} == {2} and dict(report.dtypes)["seasonId"] == "bigint"
+
+
+def test_late_arrivals_judge_rows_against_earlier_micro_batches(spark, tmp_path, monkeypatch):
+    """Made-up fetches of many decks in five files; a fetch time is split between two of them."""
+    from decklens.operators.quality import late_arrivals_by_day
+    from decklens.streaming import quality as Q
+
+    monkeypatch.setattr(Q, "SNAPSHOT_EVERY", 2)
+    folder, at = str(tmp_path / "tables" / "deck_records.parquet"), [0, 1, 1, 90_000, 180_000]
+    for i, seconds in enumerate(at):
+        rows = spark.range(20_000).selectExpr("id", f"timestamp_seconds({seconds}) fetchedAt", "0L createdDate",
+                                              f"nullif((id * 7 + {i} * 5) % 11, 3) updatedDate")
+        rows.coalesce(1).write.mode("append").parquet(folder)
+    got = streams.stream_late_arrivals(spark, str(tmp_path / "tables"), files_per_batch=1)
+    expected = late_arrivals_by_day(spark.read.parquet(folder))
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert got.agg({"staleRows": "sum"}).first()[0] > 20_000
