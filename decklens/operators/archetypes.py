@@ -1,13 +1,19 @@
 """Archetypes seen through their card lists: how well decks fit them, and which one an unclassified deck belongs to.
 
-Both jobs score every deck against archetypes by adding up one number per card of the deck. Those numbers stand in a table
-of cards and archetypes, which grows with the card pool and not with the decks. It is written first, so its measured size
-decides whether it is broadcast. If it is, all rows of a deck stay in the partition that the deck was dealt to, and
-the sums need no further shuffle.
+Both jobs score every deck against all archetypes by adding up one number per card of the deck. Those numbers stand in tables
+of cards and archetypes, which grow with the card pool and not with the decks. Tasks get one table at a time and add up its rows
+deck by deck, so the scores of a deck against single archetypes are never rows of a DataFrame: only the best one leaves the task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +24,10 @@ from decklens.sources.sinks import materialize
 SMOOTHING = 0.05
 #: Scores are added up as whole numbers of this fraction, so that sums don't depend on the order of rows.
 UNIT = 1e-6
+#: Numbers that a table holds at most; more archetypes make more tables, each of which takes a pass over the decks.
+TABLE_CELLS = 1 << 22
+#: Decks that a task scores at once.
+DECKS_AT_ONCE = 128
 
 
 def card_names(board: str) -> Column:
@@ -33,6 +43,72 @@ def _counts(sets: DataFrame, item: str) -> DataFrame:
     return held.join(sizes, "archetypeId")
 
 
+@dataclass(frozen=True)
+class ItemTable:
+    """A number for each item (rows) and archetype (columns, by falling id); a last row of zeros is for all other items."""
+
+    items: pa.Array
+    archetypes: dict[str, np.ndarray]
+    numbers: np.ndarray
+
+    def sums(self, lists: pa.ListArray) -> np.ndarray:
+        """For each list, the sum of its items' rows."""
+        rows = pc.fill_null(pc.index_in(lists.flatten(), value_set=self.items), len(self.items)).to_numpy()
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+        # Each list gets the row of zeros too, so that none is empty.
+        rows = np.insert(rows, ends, len(self.items))
+        return np.add.reduceat(self.numbers[rows], np.concatenate([[0], ends[:-1] + np.arange(1, len(ends))]), axis=0)
+
+
+def _tables(numbers: DataFrame, archetypes: DataFrame) -> Iterator[ItemTable]:
+    """Tables of ``numbers`` (``archetypeId, item, number``) for some ``archetypes`` each, with the other columns of these."""
+    items = numbers.select("item").distinct().toArrow()["item"].combine_chunks()
+    archetypes = archetypes.orderBy(F.desc("archetypeId")).toArrow()
+    width = max(1, TABLE_CELLS // (len(items) + 1))
+    for start in range(0, len(archetypes), width):
+        some = {name: column.to_numpy() for name, column in zip(archetypes.column_names, archetypes.slice(start, width).columns)}
+        ids = some["archetypeId"]
+        cells = numbers.where(F.col("archetypeId").between(int(ids[-1]), int(ids[0]))).toArrow()
+        table = np.zeros((len(items) + 1, len(ids)), np.int64)
+        place = lambda name, values: pc.index_in(cells[name], value_set=values).to_numpy()
+        table[place("item", items), place("archetypeId", pa.array(ids))] = cells["number"].to_numpy()
+        yield ItemTable(items, some, table)
+
+
+def _scored(decks: DataFrame, tables: Iterator[ItemTable], score: Callable[[ItemTable, pa.RecordBatch], list], schema: str) -> DataFrame:
+    """The columns that ``score`` gives for a few ``decks`` at a time, for every deck and table."""
+    spark = decks.sparkSession
+
+    def against(table: ItemTable) -> DataFrame:
+        shared = spark.sparkContext.broadcast(table)  # at most TABLE_CELLS numbers
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), DECKS_AT_ONCE):
+                    yield pa.RecordBatch.from_arrays(score(shared.value, batch.slice(start, DECKS_AT_ONCE)), names)
+
+        return decks.mapInArrow(run, schema)
+
+    names = [column.split()[0] for column in schema.split(", ")]
+    return reduce(DataFrame.union, map(against, tables), spark.createDataFrame([], schema))
+
+
+def _fits(table: ItemTable, decks: pa.RecordBatch) -> list:
+    """``id, archetypeId``, the fit to that archetype if the table has it, and the best other archetype with its fit."""
+    ids, sizes, hits = table.archetypes["archetypeId"], table.archetypes["size"], table.sums(decks["items"])
+    cards = pc.list_value_length(decks["items"]).to_numpy().astype(np.int64)
+    fits = hits / (sizes * cards[:, None])
+    own = pc.fill_null(pc.index_in(decks["archetypeId"], value_set=pa.array(ids)), -1).to_numpy()
+    here = np.flatnonzero(own >= 0)
+    fits[here, own[here]] = 0
+    # Without the deck itself, every card of it has one holder less.
+    others = np.where(own >= 0, sizes[own] - 1, 0)
+    own_fit = (hits[np.arange(len(own)), own] - cards) / np.maximum(others * cards, 1)
+    best = fits.argmax(axis=1)
+    other_fit = fits[np.arange(len(best)), best]
+    return [decks["id"], decks["archetypeId"], pa.array(own_fit, mask=others == 0), pa.array(ids[best], mask=other_fit == 0), pa.array(other_fit)]
+
+
 def label_fit(decks: DataFrame) -> DataFrame:
     """How well each classified deck fits its own archetype and the best other one, by maindeck cards.
 
@@ -44,16 +120,11 @@ def label_fit(decks: DataFrame) -> DataFrame:
     spark = decks.sparkSession
     classified = decks.where(F.col("archetypeId") != -1)
     sets = materialize(spark, classified.select("id", "archetypeId", card_names("maindeck").alias("items")), "card-sets")
-    holders = materialize(spark, _counts(sets, "card").withColumnRenamed("archetypeId", "holder"), "card-holders")
-    cards = sets.repartition("id").select("id", "archetypeId", F.size("items").alias("cards"), F.explode("items").alias("card"))
-    sums = cards.join(holders, "card").groupBy("id", "archetypeId", "cards", "holder", "size").agg(F.sum("decks").alias("hits"))
-    own = F.col("holder") == F.col("archetypeId")
-    # Without the deck itself, every card of it has one holder less.
-    own_fit = F.try_divide(F.col("hits") - F.col("cards"), (F.col("size") - 1) * F.col("cards"))
-    other_fit = F.struct((F.col("hits") / (F.col("size") * F.col("cards"))).alias("fit"), "holder")
-    best = sums.groupBy("id", "archetypeId").agg(F.max(F.when(own, own_fit)).alias("ownFit"), F.max(F.when(~own, other_fit)).alias("other"))
-    return best.select("id", "archetypeId", "ownFit", F.col("other.holder").alias("otherArchetypeId"),
-                       F.coalesce("other.fit", F.lit(0.0)).alias("otherFit"))
+    holders = materialize(spark, _counts(sets, "item"), "card-holders")
+    tables = _tables(holders.select("archetypeId", "item", F.col("decks").alias("number")), holders.select("archetypeId", "size").distinct())
+    fits = _scored(sets.where(F.size("items") > 0), tables, _fits, "id long, archetypeId long, ownFit double, otherArchetypeId long, otherFit double")
+    best = fits.groupBy("id", "archetypeId").agg(F.max("ownFit").alias("ownFit"), F.max(F.struct("otherFit", "otherArchetypeId")).alias("other"))
+    return best.select("id", "archetypeId", "ownFit", "other.otherArchetypeId", "other.otherFit")
 
 
 def _features(decks: DataFrame) -> Column:

@@ -46,3 +46,14 @@ def test_decks_without_cards_get_the_commonest_archetype(spark):
     decks = decks.withColumns({f"colorHas{c}": F.lit(False) for c in "WUBRGC"})
     found = T.classify(decks.where("archetypeId > 0"), decks.where("archetypeId = 0"))
     assert {r.id: r.predictedArchetypeId for r in found.collect()} == {4: 7, 5: 7, 6: 8}
+
+
+def test_results_do_not_depend_on_the_size_of_tables(spark, monkeypatch):
+    """Made-up decks of 30 archetypes, scored against all at once and against two at a time."""
+    rows = [(i, i % 30, [(1, f"card {i * k % 37}") for k in range(1, 9)], [(1, f"card {i % 30}")]) for i in range(600)]
+    decks = spark.createDataFrame(rows, DECK + ", sideboard array<struct<n:int,name:string>>")
+    decks = decks.withColumns({f"colorHas{c}": F.lit(False) for c in "WUBRGC"})
+    once = sorted(T.label_fit(decks).collect())
+    assert len(once) == 600
+    monkeypatch.setattr(T, "TABLE_CELLS", 100)
+    assert sorted(T.label_fit(decks).collect()) == once
