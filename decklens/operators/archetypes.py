@@ -134,6 +134,15 @@ def _features(decks: DataFrame) -> Column:
     return F.concat(marked("main ", card_names("maindeck")), marked("side ", card_names("sideboard")), colors)
 
 
+def _likeliest(table: ItemTable, decks: pa.RecordBatch) -> list:
+    """``id``, the likeliest archetype of the table and its score."""
+    of = table.archetypes
+    n = pc.list_value_length(decks["items"]).to_numpy().astype(np.int64)
+    scores = table.sums(decks["items"]) + of["start"] + n[:, None] * of["each"]
+    best = scores.argmax(axis=1)
+    return [decks["id"], pa.array(of["archetypeId"][best]), pa.array(scores[np.arange(len(best)), best])]
+
+
 def classify(labelled: DataFrame, decks: DataFrame) -> DataFrame:
     """``id, predictedArchetypeId`` for every row of ``decks``, learned from the ``labelled`` ones (naive Bayes).
 
@@ -143,15 +152,10 @@ def classify(labelled: DataFrame, decks: DataFrame) -> DataFrame:
     spark = decks.sparkSession
     sets = materialize(spark, labelled.select("archetypeId", _features(labelled).alias("items")), "labelled-sets")
     whole = lambda score: F.round(score / UNIT).cast("bigint")
-    known = _counts(sets, "item").select("item", "archetypeId", whole(F.log((F.col("decks") + SMOOTHING) / SMOOTHING)).alias("gain"))
-    # An item that every deck has lets each archetype take part, also those that share nothing with the deck.
+    gains = _counts(sets, "item").select("archetypeId", "item", whole(F.log((F.col("decks") + SMOOTHING) / SMOOTHING)).alias("number"))
     sizes = sets.groupBy("archetypeId").agg(F.count("*").alias("size"))
-    known = materialize(spark, known.union(sizes.select(F.lit(""), "archetypeId", F.lit(0).cast("bigint"))), "item-gains")
     start = sizes.select("archetypeId", whole(F.log("size")).alias("start"),
                          whole(F.log(SMOOTHING / (F.col("size") + 2 * SMOOTHING))).alias("each"))
-    start = materialize(spark, start, "archetype-sizes")
-    items = decks.select("id", _features(decks).alias("items")).repartition("id")
-    items = items.select("id", F.size("items").alias("n"), F.explode(F.concat("items", F.array(F.lit("")))).alias("item"))
-    sums = items.join(known, "item").groupBy("id", "n", "archetypeId").agg(F.sum("gain").alias("gain"))
-    score = F.struct((F.col("gain") + F.col("start") + F.col("n") * F.col("each")).alias("score"), "archetypeId")
-    return sums.join(start, "archetypeId").groupBy("id").agg(F.max(score)["archetypeId"].alias("predictedArchetypeId"))
+    tables = _tables(materialize(spark, gains, "item-gains"), start)
+    scores = _scored(decks.select("id", _features(decks).alias("items")), tables, _likeliest, "id long, archetypeId long, score long")
+    return scores.groupBy("id").agg(F.max(F.struct("score", "archetypeId"))["archetypeId"].alias("predictedArchetypeId"))

@@ -53,7 +53,8 @@ def test_results_do_not_depend_on_the_size_of_tables(spark, monkeypatch):
     rows = [(i, i % 30, [(1, f"card {i * k % 37}") for k in range(1, 9)], [(1, f"card {i % 30}")]) for i in range(600)]
     decks = spark.createDataFrame(rows, DECK + ", sideboard array<struct<n:int,name:string>>")
     decks = decks.withColumns({f"colorHas{c}": F.lit(False) for c in "WUBRGC"})
-    once = sorted(T.label_fit(decks).collect())
-    assert len(once) == 600
+    asked = decks.where("id % 10 = 0")
+    once = sorted(T.label_fit(decks).collect()), sorted(T.classify(decks, asked).collect())
+    assert len(once[0]) == 600 and len(once[1]) == 60
     monkeypatch.setattr(T, "TABLE_CELLS", 100)
-    assert sorted(T.label_fit(decks).collect()) == once
+    assert (sorted(T.label_fit(decks).collect()), sorted(T.classify(decks, asked).collect())) == once
