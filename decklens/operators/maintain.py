@@ -12,7 +12,7 @@ shuffle joins (with skew splitting) when it does not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.schema import CANONICAL_COLUMNS, FLAT_DECK_COLUMNS
@@ -159,8 +159,13 @@ def content_drift(stored: DataFrame, lines: dict[str, DataFrame], fetched: DataF
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values that occur more than once, with their number of rows."""
-    return df.groupBy(F.col(key).alias("keyValue")).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    """Key values that occur more than once, with their number of rows.
+
+    Nearly all keys are unique, so they are sorted, which can spill, and only rows that repeat the key before them are counted.
+    """
+    place = F.row_number().over(Window.partitionBy("keyValue").orderBy("keyValue"))
+    repeats = df.select(F.col(key).alias("keyValue")).withColumn("place", place).where("place > 1")
+    return repeats.groupBy("keyValue").agg((F.count("*") + 1).alias("rows"))
 
 
 def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id") -> DataFrame:

@@ -106,7 +106,7 @@ def reconcile(spark: SparkSession, out_dir: str, sent: dict[str, int]) -> DataFr
 
 def changed_decks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch decks that are new, or newer than their stored copy."""
-    return M.changed_decks(canonical_decks(spark, tables_dir), read_table(spark, tables_dir, "decks"))
+    return M.changed_decks(canonical_decks(spark, tables_dir, ["id", "updatedDatetime"]), read_table(spark, tables_dir, "decks"))
 
 
 def count_replaced_decks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -301,3 +301,20 @@ def test_invalid_records_are_written_to_quarantine(spark, small_dir):
     found = checks.validate_raw_records(spark, small_dir)
     assert found.count() > 0
     assert all("/quarantine-" in path for path in found.inputFiles())
+
+
+def test_key_check_sorts_keys_and_counts_repeats(spark):
+    """Made-up keys; a hash table of nearly unique keys would hold all of them in memory."""
+    from decklens.operators.maintain import duplicate_keys
+
+    rows = duplicate_keys(spark.createDataFrame([(1,), (2,), (2,), (3,), (None,), (None,), (None,)], "id long"), "id")
+    assert {tuple(r) for r in rows.collect()} == {(2, 2), (None, 3)}
+    assert "Aggregate" not in rows._jdf.queryExecution().executedPlan().toString().split("Window")[-1]
+
+
+def test_versions_are_sorted_after_the_shuffle_only(spark, small_dir):
+    """Sorted before it, all that a task reads of a file would be in memory at once."""
+    from decklens.plans.canonical import canonical_decks
+
+    plan = canonical_decks(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" in plan and "Sort" not in plan.split("Exchange")[-1]
