@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from decklens.operators.reports import archetype_win_rate
 from decklens.plans.canonical import canonical_decks
-from decklens.plans.exports import DECK_PARTITIONS, export_decks, fill_partition_keys
+from decklens.plans.exports import DECK_PARTITIONS, fill_partition_keys, write_decks
 from decklens.plans.loads import rebuild_canonical_decks, run_load
 from decklens.plans.pages import ingest_pages
 from decklens.plans.registry import default_registry
@@ -73,7 +73,7 @@ def sync_decks(spark: SparkSession, decks: DataFrame, path: str) -> None:
 def sync_deck_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the stored decks, load the fetched records, and bring the dataset up to date; returns it as read back."""
     path, loaded = work_dir(spark, "deck-dataset"), work_dir(spark, "load")
-    export_decks(spark, rebuild_canonical_decks(spark, tables_dir), path)
+    write_decks(spark, rebuild_canonical_decks(spark, tables_dir), path)
     run_load(spark, tables_dir, canonical_decks(spark, tables_dir), loaded)
     sync_decks(spark, rebuild_canonical_decks(spark, loaded), path)
     return read_deck_dataset(spark, path)
@@ -90,13 +90,15 @@ def run_once(spark: SparkSession, run_dir: str, step: str, work: Callable[[], ob
 def run_day(spark: SparkSession, pages: DataFrame, stored_dir: str, run_dir: str) -> str:
     """Load ``pages`` into the tables of ``stored_dir``, then publish decks and reports over everything stored.
 
-    Writes ``tables``, ``decks`` and ``reports`` to ``run_dir`` and returns the tables' folder, from which the next day's
+    Writes ``tables``, ``canonical`` (the decks with their boards, from which the rest is made), ``decks`` and ``reports`` to ``run_dir`` and returns the tables' folder, from which the next day's
     run starts. A step that fails ends the run; called again with the same folder, the run goes on with that step.
     """
-    tables, reports = f"{run_dir}/tables", f"{run_dir}/reports"
+    tables, canonical, reports = f"{run_dir}/tables", f"{run_dir}/canonical", f"{run_dir}/reports"
     run_once(spark, run_dir, "load", lambda: ingest_pages(spark, pages, stored_dir, tables, mode="overwrite"))
-    run_once(spark, run_dir, "decks", lambda: export_decks(spark, rebuild_canonical_decks(spark, tables), f"{run_dir}/decks"))
-    run_once(spark, run_dir, "reports", lambda: default_registry().run(spark, _stored_canonical(spark, tables), reports))
+    run_once(spark, run_dir, "canonical", lambda: sink_parquet(rebuild_canonical_decks(spark, tables), canonical, mode="overwrite"))
+    decks = spark.read.parquet(canonical)
+    run_once(spark, run_dir, "decks", lambda: write_decks(spark, decks, f"{run_dir}/decks"))
+    run_once(spark, run_dir, "reports", lambda: default_registry().write(decks.where("archetypeName is not null"), reports))
     return tables
 
 

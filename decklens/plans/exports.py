@@ -16,6 +16,7 @@ from decklens.plans.reports import _stored_canonical
 from decklens.schema import CANONICAL, FLAT_DECK_COLUMNS, STORED_TABLES
 from decklens.session import work_dir
 from decklens.sources import sinks
+from decklens.streaming.common import list_dirs
 
 # Columns the canonical deck export is partitioned by.
 DECK_PARTITIONS = ["seasonId", "archetypeId", "archetypeName"]
@@ -30,13 +31,19 @@ def fill_partition_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.fillna(fills)
 
 
-def export_decks(spark: SparkSession, decks: DataFrame, path: str) -> DataFrame:
-    """Write canonical decks partitioned by season and archetype; returns the data read back.
+def write_decks(spark: SparkSession, decks: DataFrame, path: str) -> None:
+    """Write canonical decks partitioned by season and archetype.
 
-    A rerun with only some partitions replaces those and keeps every other one.
+    A rerun with only some partitions replaces those and keeps every other one. Where there is nothing to replace, whole
+    folders are moved into place instead of one partition after the other.
     """
-    filled = fill_partition_keys(decks, DECK_PARTITIONS)
-    sinks.sink_parquet(filled, path, DECK_PARTITIONS, mode="overwrite")
+    mode = "overwrite" if list_dirs(spark, path) else "append"
+    sinks.sink_parquet(fill_partition_keys(decks, DECK_PARTITIONS), path, DECK_PARTITIONS, mode)
+
+
+def export_decks(spark: SparkSession, decks: DataFrame, path: str) -> DataFrame:
+    """Write canonical decks as :func:`write_decks` does; returns the data read back."""
+    write_decks(spark, decks, path)
     return spark.read.schema(CANONICAL).parquet(path).select(*CANONICAL.fieldNames())
 
 
@@ -120,5 +127,5 @@ def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [
     "DECK_PARTITIONS", "export_decks", "export_decks_csv", "export_decks_parquet", "export_reports",
     "export_reports_csv", "export_tables_jdbc",
-    "fill_partition_keys", "run_all_reports", "run_reports_on_stored", "text_cells",
+    "fill_partition_keys", "run_all_reports", "run_reports_on_stored", "text_cells", "write_decks",
 ]

@@ -11,7 +11,7 @@ from decklens.plans.loads import run_load
 from decklens.schema import CANONICAL_COLUMNS
 from decklens.session import work_dir
 from decklens.sources import pages as P
-from decklens.sources.sinks import sink_parquet
+from decklens.sources.sinks import materialize, sink_parquet
 from decklens.sources.tables import read_table
 
 
@@ -31,11 +31,14 @@ def page_batch(pages: DataFrame, page_by_page: bool = False) -> tuple[DataFrame,
     The batch is one current canonical row per deck id, the landing time of
     its page serving as the fetch time. With ``page_by_page`` it holds the versions that loading one
     page at a time would leave, so a stream ends at the same tables for any size of its micro-batches.
+
+    Reading the bodies is most of the work, so what they hold is written to the work folder once, for all three.
     """
-    records = P.scan_pages(pages).withColumnRenamed("fetched_at", "fetchedAt")
+    parsed = materialize(pages.sparkSession, P.parsed_pages(pages), "parsed-pages")
+    records = parsed.where("_place is not null").withColumnRenamed("fetched_at", "fetchedAt")
     order = landing_version_order(CANONICAL_COLUMNS) if page_by_page else None
     batch = latest_versions(normalize_records(records, keep=["fetchedAt", "page_id"]), order=order)
-    return batch, Q.validate_records(records), P.unreadable_pages(pages)
+    return batch, Q.validate_records(records), parsed.where("_unread is not null").select("page_id", "fetched_at", "_unread.*")
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, stored_dir: str, out_dir: str,

@@ -44,7 +44,10 @@ class ReportRegistry:
 
         Errors propagate: a failing report stops the run.
         """
-        source = materialize(spark, decks, "report-input")
+        return self.write(materialize(spark, decks, "report-input"), out_dir)
+
+    def write(self, source: DataFrame, out_dir: str) -> list[tuple[str, int]]:
+        """As :meth:`run`, for decks that are already stored as files; each report reads them."""
         written = []
         for name, (fn, partition_cols) in self.reports.items():
             rows = sink_parquet_partitioned_counted(fn(source), f"{out_dir}/{name}", partition_cols)

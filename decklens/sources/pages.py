@@ -37,6 +37,17 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     return records.select("page_id", "fetched_at", "page", "total", *fields)
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """What a load needs of the pages, from one reading of their bodies: a row per object, and one per page without any.
+
+    ``_place`` is the object's place in its page, null where there is none. ``_unread`` holds the page as it landed where it is unreadable.
+    """
+    fields = [F.try_variant_get("o", f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in RAW_DECK_FIELDS.fields]
+    unread = F.when(~F.col("readable"), F.struct("season_id", "page", "body")).alias("_unread")
+    rows = with_parsed(pages).select("page_id", "fetched_at", unread, F.posexplode_outer("_objects").alias("_place", "o"))
+    return rows.select("page_id", "fetched_at", "_unread", "_place", *fields)
+
+
 def page_audit(pages: DataFrame) -> DataFrame:
     """Per landed page: readable, objects held, declared total, and the earliest identical page.
 

@@ -119,3 +119,9 @@ def test_versions_between_moments_equal_a_plain_selection(spark):
             if moment is None or r[2] < moment:
                 plain[r[0]] = r[3]
         assert current == plain
+
+
+def test_page_bodies_are_read_once(spark, small_dir):
+    """Reading them is most of a load's work; the batch and both quarantines come from what was read."""
+    for part in pages.page_batch(read_table(spark, small_dir, "deck_pages")):
+        assert "parse_json" not in part._jdf.queryExecution().executedPlan().toString()
