@@ -56,16 +56,16 @@ def sync_decks(spark: SparkSession, decks: DataFrame, path: str) -> None:
     Only folders whose decks differ are written. A folder that lost its last deck keeps one file without rows. New places
     are written before old ones are cleared, and a sync that stopped between is finished by the next one.
     """
-    decks = fill_partition_keys(decks, DECK_PARTITIONS)
+    decks = materialize(spark, fill_partition_keys(decks, DECK_PARTITIONS), "current-decks")
     published = read_deck_dataset(spark, path)
     changed = materialize(spark, changed_folders(published, decks), "changed-folders")
-    rows = decks.join(changed.where("left > 0").select(*DECK_PARTITIONS), DECK_PARTITIONS, "left_semi")
-    sink_parquet(rows.select(*decks.columns), path, DECK_PARTITIONS, mode="overwrite")
     # The path of a file is URL-encoded, where a plus stands for itself.
     folder = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
-    left = spark.read.schema(CANONICAL).parquet(path).select(*DECK_PARTITIONS, folder.alias("folder")).distinct()
+    left = published.select(*DECK_PARTITIONS, folder.alias("folder")).join(F.broadcast(changed.where("left = 0")), DECK_PARTITIONS)
+    cleared = left.select("folder").distinct().collect()  # at most one per archetype and season
+    rows = decks.join(changed.where("left > 0").select(*DECK_PARTITIONS), DECK_PARTITIONS, "left_semi")
+    sink_parquet(rows.select(*decks.columns), path, DECK_PARTITIONS, mode="overwrite")
     empty = spark.createDataFrame([], CANONICAL).drop(*DECK_PARTITIONS)
-    cleared = left.join(changed.where("left = 0"), DECK_PARTITIONS).select("folder").distinct().collect()  # at most one per archetype and season
     with ThreadPoolExecutor(CLEARED_AT_ONCE) as pool:
         list(pool.map(lambda row: empty.write.mode("overwrite").parquet(row.folder), cleared))
 

@@ -125,3 +125,17 @@ def test_page_bodies_are_read_once(spark, small_dir):
     """Reading them is most of a load's work; the batch and both quarantines come from what was read."""
     for part in pages.page_batch(read_table(spark, small_dir, "deck_pages")):
         assert "parse_json" not in part._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sync_computes_the_decks_once(spark, small_dir):
+    path, seen = work_dir(spark, "published"), spark.sparkContext.accumulator(0)
+    decks = loads.rebuild_canonical_decks(spark, small_dir).orderBy("id").limit(20)
+    decks = spark.createDataFrame(decks.collect(), decks.schema)
+    exports.export_decks(spark, decks, path)
+
+    def counted(name: str) -> str:
+        seen.add(1)
+        return f"{name} again"
+
+    daily.sync_decks(spark, decks.withColumn("name", F.udf(counted)("name").alias("name")), path)
+    assert seen.value == 20
