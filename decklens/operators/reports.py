@@ -96,6 +96,12 @@ def archetype_win_rate(decks: DataFrame, min_matches: int = 2, group: list[str]
     )
 
 
+def _whole_days(as_of: _dt.datetime) -> Column:
+    """Whole days from a deck's creation to its update time (``as_of`` when null)."""
+    end = F.coalesce(F.col("updatedDatetime"), ntz_literal(as_of))
+    return F.floor((to_epoch_seconds(end) - to_epoch_seconds(F.col("createdDatetime"))) / F.lit(86400)).cast("int")
+
+
 def active_days(decks: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Expand each deck into the days on which it was active.
 
@@ -106,10 +112,7 @@ def active_days(decks: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFr
     the two instants; a reversed interval yields nothing. Adds ``date`` (an
     integer ``yyyyMMdd``).
     """
-    end = F.coalesce(F.col("updatedDatetime"), ntz_literal(as_of))
-    whole_days = F.floor(
-        (to_epoch_seconds(end) - to_epoch_seconds(F.col("createdDatetime"))) / F.lit(86400)
-    ).cast("int")
+    whole_days = _whole_days(as_of)
     steps = F.when(whole_days >= 0, F.sequence(F.lit(0), whole_days))
     return (
         decks.withColumn("_k", F.explode(steps))
@@ -122,11 +125,15 @@ def archetype_day(decks: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, group:
     """Distinct active players per season, source, day and archetype (decks with matches > 0)."""
     group = group or GROUP
     rows = filter_min_matches(decks, 0).select(*group, "personId", "createdDatetime", "updatedDatetime")
-    days = active_days(rows, as_of).select(*group, "date", "personId")
+    first = F.unix_date(F.to_date("createdDatetime"))
+    spans = with_both(rows).select(*group, "personId", first.alias("_from"), (first + _whole_days(as_of)).alias("_to"))
+    # Each deck adds only the days after those of the player's earlier decks, so players are counted without a distinct count.
+    earlier = Window.partitionBy(*group, "personId").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.where("_to >= _from").withColumn("_from", F.greatest("_from", F.max("_to").over(earlier) + 1)).where("_to >= _from")
+    days = spans.select(*group, "personId", F.explode(F.sequence("_from", "_to")).alias("_day"))
+    days = days.withColumn("date", date_key(F.date_from_unix_date("_day")))
     keys = ["seasonId", "sourceName", "date", "archetypeId", "archetypeName"] if group == GROUP else [*group, "date"]
-    # The distinct count is planned as a partial aggregate on (key, player), so
-    # overlapping decks of one player collapse inside each map task.
-    return with_both(days).groupBy(*keys).agg(F.count_distinct("personId").alias("players"))
+    return days.groupBy(*keys).agg(F.count("personId").alias("players"))
 
 
 def _lines_with_facts(decks: DataFrame, board: str, facts: list[str], lines: DataFrame | None) -> DataFrame:
@@ -190,7 +197,8 @@ def _copy_runs(line_rows: DataFrame, group: list[str]) -> DataFrame:
     ``n`` costs one row.
     """
     key = [*group, "card"]
-    per_count = line_rows.groupBy(*key, "n").agg(F.sum("weight").alias("_w"))
+    per_source = line_rows.groupBy(*key, "n").agg(F.sum("weight").alias("_w"))
+    per_count = with_both(per_source).repartition(*key).groupBy(*key, "n").agg(F.sum("_w").alias("_w"))
     down = Window.partitionBy(*key).orderBy(F.col("n").desc())
     return per_count.select(
         *key,
@@ -234,14 +242,14 @@ def consensus_board(
     are kept (zero weights qualify) and counted per card; the array is sorted
     by ``n`` descending, then name.
 
-    Plan: lines are counted under their source and ``Both`` before one partial
-    aggregate per ``(group, card, n)``; the runs and the top-slot ranking are
+    Plan: lines are summed up per ``(group, card, n)`` before the sums count under
+    ``Both`` too, dealt out by card for the runs; the runs and the top-slot ranking are
     windows, and the per-card counts and the list are aggregated in the
     ranking's partitioning by group, so they add no shuffle. At most ``k``
     rows reach each group's list.
     """
     group = group or GROUP
-    line_rows = with_both(_lines_with_facts(weighted, board, [*group, "weight"], lines).where(F.col("n") > 0))
+    line_rows = _lines_with_facts(weighted, board, [*group, "weight"], lines).where(F.col("n") > 0)
     kept = _top_slot_counts(_copy_runs(line_rows, group), group, k)
     per_card = kept.groupBy(*group, "card").agg(F.sum("n").alias("n"))
     ordered = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("negN"), F.col("card").alias("name"))))

@@ -33,6 +33,4 @@ def rollup_additive(
     summed again (counts and sums).
     """
     per_source = df.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
-    other = [k for k in keys if k != source]
-    both = per_source.groupBy(*other).agg(*[F.sum(n).alias(n) for n in measures]).withColumn(source, F.lit(BOTH))
-    return per_source.where(F.col(source).isNotNull()).unionByName(both.select(*keys, *measures))
+    return with_both(per_source, source).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in measures])

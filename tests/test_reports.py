@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from decklens.operators import reports as R
 from decklens.plans import reports as jobs
 from tests.compare import assert_matches_sql
 
@@ -120,3 +123,16 @@ def test_consensus_board_with_one_group_holding_most_decks(spark):
         got = consensus_board(df, "maindeck", k, ["g", "sourceName"]).where("sourceName = 'League'").collect()
         result = {r["g"]: [(c["name"], c["n"]) for c in r["cards"]] for r in got}
         assert result == _brute_force_consensus(rows, k), k
+
+
+def test_active_players_are_counted_without_shuffling_their_days(spark):
+    """Made-up decks of two players: overlapping, nested, touching, reversed and shorter than a day."""
+    at = lambda day, hour=0: dt.datetime(2024, 1, day, hour)
+    spans = [(1, at(1), at(5)), (1, at(2), at(3)), (1, at(4), at(8)), (1, at(9), at(9, 5)), (1, at(20), at(12)), (2, at(3, 12), at(5, 11)), (2, at(8), at(8))]
+    decks = spark.createDataFrame([(1, "League", 7, "a", 1, *s) for s in spans],
+                                  "seasonId long, sourceName string, archetypeId long, archetypeName string, matches int, personId long, createdDatetime timestamp_ntz, updatedDatetime timestamp_ntz")
+    report = R.archetype_day(decks)
+    days = {d: 1 for d in range(1, 10)} | {3: 2, 4: 2, 8: 2}
+    assert sorted((r.sourceName, r.date - 20240100, r.players) for r in report.collect()) == sorted((s, d, n) for s in ("Both", "League") for d, n in days.items())
+    shuffles = [x for x in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
+    assert shuffles and not any("personId" in x and "date" in x for x in shuffles)
