@@ -136,8 +136,11 @@ def insert_new_archetypes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_board_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both board tables after the load, as ``board, deckId, n, name``."""
-    changed = _changed_canonical(spark, tables_dir)
+    """Both board tables after the load, as ``board, deckId, n, name``.
+
+    The changed decks are materialized once, as both boards read them twice.
+    """
+    changed = materialize(spark, _changed_canonical(spark, tables_dir), "changed-decks")
     parts = []
     for board, table, tag in (("maindeck", "maindecks", "main"), ("sideboard", "sideboards", "side")):
         lines = M.replace_children(read_table(spark, tables_dir, table), M.deck_lines(changed, board), changed)

@@ -318,3 +318,9 @@ def test_versions_are_sorted_after_the_shuffle_only(spark, small_dir):
 
     plan = canonical_decks(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Sort" in plan and "Sort" not in plan.split("Exchange")[-1]
+
+
+def test_board_lines_are_replaced_from_decks_selected_once(spark, small_dir):
+    """Selecting current versions sorts whole decks; the result reads the selected decks and not the records again."""
+    files = loads.replace_board_lines(spark, small_dir).inputFiles()
+    assert files and not [f for f in files if "deck_records" in f]
